@@ -1,0 +1,59 @@
+"""Keyed upsert state: turn a stream of resource lines into versioned changes.
+
+For each (resource_type, id) the state holds the (exported_at, line_id) of the
+current version and the values it contributed. When a later line arrives the
+operator emits a retraction (``op = -1``) of the old contributions and an
+insertion (``op = +1``) of the new ones; earlier or repeated lines emit
+nothing. Downstream aggregates add up ``op`` and so always reflect current
+versions only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+KEY_FIELDS = ("resource_type", "id")
+
+
+def keyed_changes(lines: DataFrame, payload: Sequence[StructField], emit_retractions: bool = True) -> DataFrame:
+    """Changes per (resource_type, id) from a stream with ``exported_at``, ``line_id`` and payload columns.
+
+    ``payload`` lists the contribution columns (name and type) carried in the
+    state and emitted with each change.
+    """
+    names = [field.name for field in payload]
+    key_schema = [StructField("resource_type", lines.schema["resource_type"].dataType),
+                  StructField("id", lines.schema["id"].dataType)]
+    output = StructType(key_schema + [StructField("op", IntegerType()), StructField("line_id", LongType()),
+                                      StructField("exported_us", LongType())] + list(payload))
+    state_schema = StructType([StructField("exported_us", LongType()), StructField("line_id", LongType())]
+                              + list(payload))
+
+    def change(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        best = rows.sort_values(["exported_us", "line_id"]).iloc[-1]
+        if state.exists:
+            stored = state.get
+            if (int(best["exported_us"]), int(best["line_id"])) <= (int(stored[0]), int(stored[1])):
+                return
+            old = {name: stored[2 + i] for i, name in enumerate(names)}
+        else:
+            old = None
+        state.update(tuple([int(best["exported_us"]), int(best["line_id"])] + [best[n] for n in names]))
+        out = []
+        if old is not None and emit_retractions:
+            out.append({"resource_type": key[0], "id": key[1], "op": -1, "line_id": int(best["line_id"]),
+                        "exported_us": int(best["exported_us"]), **old})
+        out.append({"resource_type": key[0], "id": key[1], "op": 1, "line_id": int(best["line_id"]),
+                    "exported_us": int(best["exported_us"]), **{n: best[n] for n in names}})
+        yield pd.DataFrame(out, columns=[f.name for f in output.fields])
+
+    prepared = lines.select(*KEY_FIELDS, F.unix_micros("exported_at").alias("exported_us"), "line_id", *names)
+    return prepared.groupBy(*KEY_FIELDS).applyInPandasWithState(
+        change, output, state_schema, "update", GroupStateTimeout.NoTimeout)
