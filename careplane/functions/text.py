@@ -7,25 +7,23 @@ per-value helper, vectorised per batch, with the grouping done by Spark.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def _normalise_one(value: str | None) -> str | None:
-    if value is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", value).casefold().split())
+def normalised_name(name: Column) -> Column:
+    """NFC, case-folded, trimmed, inner white-space runs collapsed to one space."""
 
+    # Built inside the call so the function ships to executors by value.
+    def normalise(values):
+        import unicodedata
 
-@F.pandas_udf(StringType())
-def _normalise_batch(values: pd.Series) -> pd.Series:
-    return values.map(_normalise_one)
+        def one(value):
+            if value is None:
+                return None
+            return " ".join(unicodedata.normalize("NFC", value).casefold().split())
 
+        return values.map(one)
 
-def normalised_name(name: Column) -> Column:
-    """NFC, case-folded, trimmed, inner white-space runs collapsed to one space."""
-    return _normalise_batch(name)
+    return F.pandas_udf(normalise, StringType())(name)

@@ -258,8 +258,8 @@ def power_of_two_buckets(profile: DataFrame) -> DataFrame:
     """
     count = F.col("vital_sign_observation_count")
     bits = F.length(F.bin(count))
-    low = F.when(count == 0, F.lit(0)).otherwise(F.shiftleft(F.lit(1).cast("bigint"), bits - 1))
-    high = F.when(count == 0, F.lit(0)).otherwise(F.shiftleft(F.lit(1).cast("bigint"), bits) - 1)
+    low = F.when(count == 0, F.lit(0)).otherwise(F.pow(F.lit(2), bits - 1).cast("bigint"))
+    high = F.when(count == 0, F.lit(0)).otherwise(F.pow(F.lit(2), bits).cast("bigint") - 1)
     return profile.groupBy(low.cast("bigint").alias("bucket_low"), high.cast("bigint").alias("bucket_high")) \
         .agg(F.count(F.lit(1)).alias("patients"), F.sum(count).cast("bigint").alias("observations"))
 

@@ -35,6 +35,16 @@ def keyed_changes(lines: DataFrame, payload: Sequence[StructField], emit_retract
     state_schema = StructType([StructField("exported_us", LongType()), StructField("line_id", LongType())]
                               + list(payload))
 
+    def plain(value):
+        """A pandas cell as a plain Python value for the state store (NaT/NaN become None)."""
+        if value is None or (not isinstance(value, (list, tuple, dict)) and pd.isna(value)):
+            return None
+        if isinstance(value, pd.Timestamp):
+            return value.to_pydatetime()
+        if hasattr(value, "item"):
+            return value.item()
+        return value
+
     def change(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
         best = rows.sort_values(["exported_us", "line_id"]).iloc[-1]
@@ -45,7 +55,7 @@ def keyed_changes(lines: DataFrame, payload: Sequence[StructField], emit_retract
             old = {name: stored[2 + i] for i, name in enumerate(names)}
         else:
             old = None
-        state.update(tuple([int(best["exported_us"]), int(best["line_id"])] + [best[n] for n in names]))
+        state.update(tuple([int(best["exported_us"]), int(best["line_id"])] + [plain(best[n]) for n in names]))
         out = []
         if old is not None and emit_retractions:
             out.append({"resource_type": key[0], "id": key[1], "op": -1, "line_id": int(best["line_id"]),
