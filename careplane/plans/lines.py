@@ -50,7 +50,19 @@ def classify(lines: DataFrame) -> DataFrame:
     staged = staged.withColumn("status", status)
     staged = staged.withColumn(
         "doc_id", F.when(F.col("status") == J.STATUS_OK, id_text))
-    return staged.drop("_blank", "_single", "_object")
+    return evaluated_once(staged.drop("_blank", "_single", "_object"))
+
+
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, with their computed columns fixed as outputs of a one-row generator.
+
+    The optimizer pushes filters below projections by copying the filtered
+    column's expression into the filter. For the JSON parse behind ``status``
+    and ``doc`` that would parse every line again for each copy. A filter on
+    a generator's outputs cannot move below the generator, so the parse runs
+    once per line.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def with_reference(classified: DataFrame, resource_type: str) -> DataFrame:
