@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from careplane.functions import json as J
 from careplane.operators.latest import latest_per_key
-from careplane.plans.lines import SUBJECT_MEMBER, classify, with_reference
+from careplane.plans.lines import SUBJECT_MEMBER, classify, evaluated_once, with_reference
 from careplane.sources.landing import RESOURCE_TYPES, landed_lines
 
 # Key column of each raw table.
@@ -61,7 +61,7 @@ def current_versions(classified: DataFrame, resource_type: str) -> DataFrame:
 def loaded(spark: SparkSession, base_dir: str, resource_type: str) -> DataFrame:
     """Current version of every loaded resource of one type, with its parsed ``doc``."""
     current = current_versions(classify(landed_lines(spark, base_dir, resource_type)), resource_type)
-    return current.withColumn("doc", F.try_parse_json("resource"))
+    return evaluated_once(current.withColumn("doc", F.try_parse_json("resource")))
 
 
 def raw_table(current: DataFrame, resource_type: str, keep: tuple[str, ...] = ()) -> DataFrame:

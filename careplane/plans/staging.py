@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from careplane.functions import json as J
 from careplane.functions.references import warehouse_patient_id
 from careplane.functions.times import iso_date, iso_instant
+from careplane.plans.lines import evaluated_once
 from careplane.plans.load import FIRST_CATEGORY, FIRST_CODE, loaded
 
 
@@ -25,7 +26,7 @@ def _two_step(current: DataFrame, texts: list, typed: list, keep_doc: bool) -> D
     generated code small.
     """
     extracted = current.select(*texts, *(["doc"] if keep_doc else []))
-    return extracted.select(*typed, *(["doc"] if keep_doc else []))
+    return evaluated_once(extracted.select(*typed, *(["doc"] if keep_doc else [])))
 
 
 def stage_patient(current: DataFrame, keep_doc: bool = False) -> DataFrame:
