@@ -68,10 +68,11 @@ def counting_fold(table_dir: str, keys: Sequence[str], value: str, out_name: str
 
 
 def streaming_vital_sign_counts(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                                max_files_per_trigger: int | None = None,
                                 category: str = VITAL_SIGNS_CATEGORY) -> DataFrame:
     """Per patient id (known or not), vital-sign observations among current versions."""
     folder = state_dir or f"{work_dir(spark)}/stream_vital_counts"
-    facts = fact_lines(landing_stream(spark, base_dir, "Observation"), "Observation")
+    facts = fact_lines(landing_stream(spark, base_dir, "Observation", max_files_per_trigger), "Observation")
     contributions = facts.select(
         "resource_type", "id", "line_id", "exported_at", "patient_id",
         F.coalesce(J.vstr(F.col("doc"), "$.category[0].coding[0].code") == category, F.lit(False))
@@ -82,11 +83,11 @@ def streaming_vital_sign_counts(spark: SparkSession, base_dir: str, state_dir: s
     return read_published(spark, f"{folder}/counts")
 
 
-def streaming_daily_observation_counts(spark: SparkSession, base_dir: str,
-                                       state_dir: str | None = None) -> DataFrame:
+def streaming_daily_observation_counts(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC day and first category, current observations with a time; late lines included."""
     folder = state_dir or f"{work_dir(spark)}/stream_daily_counts"
-    facts = fact_lines(landing_stream(spark, base_dir, "Observation"), "Observation")
+    facts = fact_lines(landing_stream(spark, base_dir, "Observation", max_files_per_trigger), "Observation")
     texts = facts.select("resource_type", "id", "line_id", "exported_at",
                          J.vstr(F.col("doc"), "$.category[0].coding[0].code").alias("category"),
                          J.vstr(F.col("doc"), "$.effectiveDateTime").alias("_time"))
@@ -103,6 +104,7 @@ def streaming_daily_observation_counts(spark: SparkSession, base_dir: str,
 
 
 def streaming_influenza_cohort(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                               max_files_per_trigger: int | None = None,
                                codes: Sequence[str] = INFLUENZA_CODES, term: str = INFLUENZA_TERM) -> DataFrame:
     """Influenza-vaccinated patient ids among current versions, with their first dated dose.
 
@@ -111,7 +113,7 @@ def streaming_influenza_cohort(spark: SparkSession, base_dir: str, state_dir: st
     running minimum could not.
     """
     folder = state_dir or f"{work_dir(spark)}/stream_flu_cohort"
-    facts = fact_lines(landing_stream(spark, base_dir, "Immunization"), "Immunization")
+    facts = fact_lines(landing_stream(spark, base_dir, "Immunization", max_files_per_trigger), "Immunization")
     doc = F.col("doc")
     texts = facts.select(
         "resource_type", "id", "line_id", "exported_at", "patient_id",

@@ -28,15 +28,16 @@ LANDING_SCHEMA = ("line_id bigint, export_id string, file_name string, line_no i
 def landing_stream(spark: SparkSession, base_dir: str, resource_type: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing table of one resource type as a stream of lines."""
+    # One landing table may be one file or several (<table>*.parquet) landed over time.
     reader = spark.readStream.schema(LANDING_SCHEMA) \
-        .option("pathGlobFilter", f"{LANDING_TABLES[resource_type]}.parquet")
+        .option("pathGlobFilter", f"{LANDING_TABLES[resource_type]}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base_dir).select(F.lit(resource_type).alias("resource_type"), "*")
 
 
-def _all_types(spark: SparkSession, base_dir: str) -> DataFrame:
-    streams = [landing_stream(spark, base_dir, rtype) for rtype in RESOURCE_TYPES]
+def _all_types(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    streams = [landing_stream(spark, base_dir, rtype, max_files_per_trigger) for rtype in RESOURCE_TYPES]
     result = streams[0]
     for stream in streams[1:]:
         result = result.unionByName(stream)
@@ -57,9 +58,10 @@ def upsert_candidates(lines: DataFrame) -> DataFrame:
     return result
 
 
-def run_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str) -> None:
+def run_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str,
+                   max_files_per_trigger: int | None = None) -> None:
     """Run (or resume) the ingest until the landed lines are consumed."""
-    lines = _all_types(spark, base_dir)
+    lines = _all_types(spark, base_dir, max_files_per_trigger)
     invalid = classify(lines).where(F.col("status").isin(J.STATUS_INVALID, J.STATUS_NOT_OBJECT)).select(
         "resource_type", "export_id", "file_name", "line_no", "line_id", F.col("status").alias("reason"))
     quarantine = invalid.writeStream.format("parquet") \
@@ -89,8 +91,9 @@ def raw_state(spark: SparkSession, state_dir: str) -> DataFrame:
                           "patient_reference", "resource")
 
 
-def streaming_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+def streaming_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the landed lines as a stream; return (resource_type, id, line_id, exported_at)."""
     folder = state_dir or f"{work_dir(spark)}/stream_raw"
-    run_raw_ingest(spark, base_dir, folder)
+    run_raw_ingest(spark, base_dir, folder, max_files_per_trigger)
     return raw_state(spark, folder).select("resource_type", "id", "line_id", "exported_at")
