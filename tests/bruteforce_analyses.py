@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -392,3 +393,150 @@ def clean_export(base):
     return {(rtype, key): row["text"] for rtype in bf.TYPES for key, row in bf.loaded(base, rtype).items()}
 
 
+
+
+def time_form(text, present):
+    import re
+    if not present:
+        return "missing"
+    if text is None:
+        return "other"
+    if re.fullmatch(r"\d{4}", text):
+        return "year"
+    if re.fullmatch(r"\d{4}-\d{2}", text):
+        return "year_month"
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+        return "date"
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:60(\.\d+)?(Z|[+-]\d{2}:\d{2})?", text):
+        return "leap_second"
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)", text):
+        return "utc"
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}", text):
+        return "offset"
+    return "other"
+
+
+TIME_FIELD = {"Patient": "birthDate", "Immunization": "occurrenceDateTime", "Observation": "effectiveDateTime",
+              "DiagnosticReport": "effectiveDateTime"}
+
+
+def time_audit(base):
+    import re
+    out = defaultdict(lambda: [0, 0])
+    for rtype in bf.TYPES:
+        for row in bf.loaded(base, rtype).values():
+            value = row["doc"].get(TIME_FIELD[rtype])
+            text = value if isinstance(value, str) else None
+            form = time_form(text, value is not None)
+            out[(rtype, form)][0] += 1
+            out[(rtype, form)][1] += bool(text and re.search(r"T\d{2}:\d{2}:\d{2}\.\d+", text))
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def reference_audit(base):
+    import re
+    known = set(bf.loaded(base, "Patient"))
+    out = defaultdict(lambda: [0, 0, 0, 0])
+    for rtype in ("Immunization", "Observation", "DiagnosticReport"):
+        for row in bf.loaded(base, rtype).values():
+            ref = bf.reference_of(row["doc"], rtype)
+            if re.fullmatch(r"Patient/[^/]+", ref):
+                form = "patient"
+            elif re.fullmatch(r"Patient/[^/]+/_history/[^/]+", ref):
+                form = "history"
+            elif ref.startswith("urn:"):
+                form = "urn"
+            elif ref.startswith("http://") or ref.startswith("https://"):
+                form = "url"
+            elif re.fullmatch(r"[A-Za-z]+/[^/]+", ref):
+                form = "other_type"
+            else:
+                form = "other"
+            pid = bf.split_id(ref)
+            counts = out[(rtype, form)]
+            counts[0] += 1
+            counts[1] += pid == ""
+            counts[2] += "/" not in ref
+            counts[3] += pid not in known
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def version_history(base):
+    groups = defaultdict(list)
+    for rtype, row in ok_lines(base):
+        groups[(rtype, row["doc"]["id"])].append(row)
+    out = {}
+    for (rtype, ident), rows in groups.items():
+        rows.sort(key=lambda r: (r["exported_at"], r["line_id"]))
+        versions = []
+        for row in rows:
+            if not versions or versions[-1]["text"] != row["text"]:
+                versions.append(row)
+        for i, row in enumerate(versions):
+            valid_to = versions[i + 1]["exported_at"] if i + 1 < len(versions) else None
+            meta_version = bf.get(row["doc"], "meta", "versionId")
+            out[(rtype, ident, i + 1)] = (
+                row["line_id"], row["exported_at"].replace(tzinfo=None),
+                valid_to.replace(tzinfo=None) if valid_to else None, valid_to is None,
+                None if meta_version is None else (meta_version if isinstance(meta_version, str)
+                                                   else json.dumps(meta_version)),
+                bf.parse_instant(bf.get_str(row["doc"], "meta", "lastUpdated")))
+    return out
+
+
+def late_arrivals(base):
+    fact_types = ("Immunization", "Observation", "DiagnosticReport")
+    exports = {}
+    for rtype in fact_types:
+        for row in bf.read_rows(base, bf.TABLES[rtype]):
+            exports[row["export_id"]] = max(exports.get(row["export_id"], row["exported_at"]), row["exported_at"])
+    ordered = sorted(exports.items(), key=lambda kv: (kv[1], kv[0]))
+    previous = {ordered[i][0]: (ordered[i - 1][1] if i else None) for i in range(len(ordered))}
+    out = {}
+    for rtype, row in ok_lines(base, fact_types):
+        field = "occurrenceDateTime" if rtype == "Immunization" else "effectiveDateTime"
+        clinical = bf.parse_instant(bf.get_str(row["doc"], field))
+        key = (rtype, row["export_id"])
+        lines, dated, late, lag = out.get(key, (0, 0, 0, None))
+        exported = row["exported_at"].replace(tzinfo=None)
+        prev = previous[row["export_id"]]
+        if clinical is not None:
+            dated += 1
+            if prev is not None and clinical < prev.replace(tzinfo=None):
+                late += 1
+            days = math.floor((exported - clinical).total_seconds() / 86400)
+            lag = days if lag is None else max(lag, days)
+        out[key] = (lines + 1, dated, late, lag)
+    return out
+
+
+def category_shapes(base):
+    out = defaultdict(lambda: [0, 0, 0])
+    for row in bf.loaded(base, "Observation").values():
+        cat = row["doc"].get("category")
+        if not isinstance(cat, list):
+            shape = "missing"
+        elif not cat:
+            shape = "empty"
+        elif isinstance(cat[0], str):
+            shape = "strings"
+        elif not (isinstance(cat[0], dict) and isinstance(cat[0].get("coding"), list) and cat[0]["coding"]):
+            shape = "no_coding"
+        elif len(cat) == 1:
+            shape = "single"
+        else:
+            shape = "multiple"
+        anywhere = False
+        for item in cat if isinstance(cat, list) else []:
+            if item == "vital-signs":
+                anywhere = True
+            codings = item.get("coding") if isinstance(item, dict) else None
+            if isinstance(codings, list) and any(isinstance(c, dict) and c.get("code") == "vital-signs"
+                                                 for c in codings):
+                anywhere = True
+        first = bf.get_str(row["doc"], "category", 0, "coding", 0, "code") == "vital-signs"
+        counts = out[shape]
+        counts[0] += 1
+        counts[1] += anywhere
+        counts[2] += first
+    return {k: tuple(v) for k, v in out.items()}

@@ -269,3 +269,59 @@ def test_category_shapes_add_up(spark, base, resource_type):
     vital_first = sum(1 for r in bf.stg_observation(base).values() if r["category"] == "vital-signs")
     assert sum(r.vital_first for r in rows) == vital_first
     assert all(r.vital_anywhere >= r.vital_first for r in rows)
+
+
+def test_timestamp_text_audit(spark, base):
+    got = keyed(audits.timestamp_text_audit(spark, base), ["resource_type", "form"], ["rows", "with_fraction"])
+    assert got == ba.time_audit(base)
+
+
+def test_reference_form_audit(spark, base):
+    got = keyed(audits.reference_form_audit(spark, base), ["resource_type", "form"],
+                ["rows", "blank_split_id", "no_slash", "unknown_patient"])
+    assert got == ba.reference_audit(base)
+
+
+def test_resource_version_history(spark, base):
+    got = keyed(exports.resource_version_history(spark, base), ["resource_type", "id", "version_no"],
+                ["line_id", "valid_from", "valid_to", "is_current", "version_id", "last_updated"])
+    assert got == ba.version_history(base)
+
+
+def test_late_arrival_summary(spark, base):
+    got = keyed(exports.late_arrival_summary(spark, base), ["resource_type", "export_id"],
+                ["lines", "dated", "late", "max_lag_days"])
+    assert got == ba.late_arrivals(base)
+
+
+def test_category_shape_audit(spark, base):
+    got = keyed(observations.category_shape_audit(spark, base), ["shape"], ["rows", "vital_anywhere", "vital_first"])
+    assert got == ba.category_shapes(base)
+
+
+def test_model_key_tests_pass_on_loaded_data(spark, base):
+    rows = audits.model_key_tests(spark, base).collect()
+    assert len(rows) == 8 and all(r.passed and r.failures == 0 for r in rows)
+    assert {(r.model, r.test) for r in rows} == {(m, t) for m in ("stg_patient", "stg_immunization",
+                                                                  "stg_observation", "stg_diagnostic_report")
+                                                 for t in ("not_null", "unique")}
+
+
+def test_key_tests_count_failures(spark):
+    # Made-up keys: two NULLs, one value twice, one value three times.
+    df = spark.createDataFrame([(k,) for k in [None, None, "a", "a", "b", "c", "c", "c"]], "k string")
+    got = {r.test: (r.failures, r.passed) for r in audits.key_tests(df, "m", "k").collect()}
+    assert got == {"not_null": (2, False), "unique": (2, False)}
+
+
+def test_possible_duplicate_patients_normalises_names(spark):
+    from careplane.plans.patients import duplicate_candidates
+    # Made-up patients: case, padding, inner spaces and composed/decomposed accents differ.
+    rows = [("p1", " Ada ", "STONE", dt.date(1980, 1, 1)), ("p2", "ada", "stone", dt.date(1980, 1, 1)),
+            ("p3", "Zé", "Lo  Pez", dt.date(1990, 2, 2)), ("p4", "Zé", "lo pez", dt.date(1990, 2, 2)),
+            ("p5", "Ada", "Stone", dt.date(1981, 1, 1)), ("p6", None, "Stone", dt.date(1980, 1, 1))]
+    df = spark.createDataFrame(rows, "patient_id string, given_name string, family_name string, birth_date date")
+    got = {(r.family_norm, r.given_norm, r.birth_date): r.patient_ids
+           for r in duplicate_candidates(df).collect()}
+    assert got == {("stone", "ada", dt.date(1980, 1, 1)): ["p1", "p2"],
+                   ("lo pez", "zé", dt.date(1990, 2, 2)): ["p3", "p4"]}
