@@ -103,11 +103,14 @@ def raw_diagnostic_report_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_table(loaded(spark, base_dir, "DiagnosticReport"), "DiagnosticReport")
 
 
-def load_counts(classified: DataFrame, resource_type: str) -> DataFrame:
+def load_counts(classified: DataFrame, resource_type: str, distinct_ids: bool = True) -> DataFrame:
     """Per-type load accounting from classified lines; counts add up to ``lines``.
 
     One aggregation pass: line statuses and the number of distinct kept ids
-    come from the same scan (the distinct count is exact).
+    come from the same scan (the distinct count is exact). With
+    ``distinct_ids=False`` the distinct count is skipped: ``loaded`` is NULL
+    and ``repeated`` holds all kept lines, for callers that count the ids of
+    the written table instead.
     """
     with_ref = with_reference(classified, resource_type)
     is_ok = F.col("status") == J.STATUS_OK
@@ -119,11 +122,13 @@ def load_counts(classified: DataFrame, resource_type: str) -> DataFrame:
         F.count_if(F.col("status") == J.STATUS_NO_ID).alias("missing_id"),
         F.count_if(is_ok & ~kept).alias("missing_reference"),
         F.count_if(kept).alias("_kept"),
-        F.count_distinct(F.when(kept, F.col("doc_id"))).alias("loaded"),
+        (F.count_distinct(F.when(kept, F.col("doc_id"))) if distinct_ids
+         else F.lit(None).cast("bigint")).alias("loaded"),
     )
     return per_type.select(
         "resource_type", "lines", "blank_lines", "invalid_lines", "missing_id",
-        "missing_reference", (F.col("_kept") - F.col("loaded")).alias("repeated"), "loaded")
+        "missing_reference",
+        (F.col("_kept") - F.coalesce(F.col("loaded"), F.lit(0))).alias("repeated"), "loaded")
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
