@@ -74,6 +74,17 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def local_date(ts: Column, zone: str) -> Column:
+    """Calendar date of an instant as seen in ``zone`` (an IANA name), whatever the session zone.
+
+    ``from_utc_timestamp`` shifts the instant's epoch value by the zone's offset
+    at that instant; the date of the shifted value is the local date.
+    """
+    if zone == "UTC":
+        return utc_date(ts)
+    return utc_date(F.from_utc_timestamp(ts, zone))
+
+
 def utc_month(ts: Column) -> Column:
     """First day of the UTC calendar month of an instant."""
     return F.trunc(utc_date(ts), "month")

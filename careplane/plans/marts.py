@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from careplane.functions.codes import (INFLUENZA_CODES, INFLUENZA_TERM, LIPID_LAB_CODES,
                                        VITAL_SIGNS_CATEGORY, is_influenza, vaccine_name)
-from careplane.functions.times import utc_date
+from careplane.functions.times import local_date
 from careplane.operators.counting import count_per, rounded_mean, zero_filled
 from careplane.operators.latest import first_per_key
 from careplane.plans.staging import staged, with_patient_id
@@ -96,35 +96,38 @@ def mart_vital_signs_per_patient(spark: SparkSession, base_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- cholesterol report
 
-def lipid_labs(stg_observation: DataFrame, codes: Sequence[str] = LIPID_LAB_CODES) -> DataFrame:
-    """Lipid lab observations with a time, with patient_id and UTC ``day``."""
+def lipid_labs(stg_observation: DataFrame, codes: Sequence[str] = LIPID_LAB_CODES, zone: str = "UTC") -> DataFrame:
+    """Lipid lab observations with a time, with patient_id and ``day`` (the date in ``zone``)."""
     labs = with_patient_id(stg_observation).where(
         F.col("code").isin(list(codes)) & F.col("effective_at").isNotNull())
-    return labs.withColumn("day", utc_date(F.col("effective_at")))
+    return labs.withColumn("day", local_date(F.col("effective_at"), zone))
 
 
-def dated_reports(stg_diagnostic_report: DataFrame) -> DataFrame:
-    """Reports with a time, with patient_id and UTC ``day``."""
+def dated_reports(stg_diagnostic_report: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Reports with a time, with patient_id and ``day`` (the date in ``zone``)."""
     reports = with_patient_id(stg_diagnostic_report).where(F.col("effective_at").isNotNull())
-    return reports.withColumn("day", utc_date(F.col("effective_at")))
+    return reports.withColumn("day", local_date(F.col("effective_at"), zone))
 
 
 def reports_on_lab_days(stg_observation: DataFrame, stg_diagnostic_report: DataFrame,
-                        codes: Sequence[str] = LIPID_LAB_CODES) -> DataFrame:
+                        codes: Sequence[str] = LIPID_LAB_CODES, zone: str = "UTC") -> DataFrame:
     """Reports dated the same UTC day as a lipid lab of the same patient (each report once).
 
     The lab side is reduced to distinct (patient, day) keys with map-side
     partial aggregation before the shuffle; the semi-join then reuses that
     partitioning. Keys spread a heavy patient's labs over their days.
     """
-    lab_days = lipid_labs(stg_observation, codes).select("patient_id", "day").distinct()
-    return dated_reports(stg_diagnostic_report).join(lab_days, ["patient_id", "day"], "left_semi")
+    lab_days = lipid_labs(stg_observation, codes, zone).select("patient_id", "day").distinct()
+    return dated_reports(stg_diagnostic_report, zone).join(lab_days, ["patient_id", "day"], "left_semi")
 
 
 def recent_cholesterol_report(stg_observation: DataFrame, stg_diagnostic_report: DataFrame,
-                              codes: Sequence[str] = LIPID_LAB_CODES) -> DataFrame:
-    """Per patient, the qualifying report with the greatest time, ties by smallest id."""
-    qualifying = reports_on_lab_days(stg_observation, stg_diagnostic_report, codes).select(
+                              codes: Sequence[str] = LIPID_LAB_CODES, zone: str = "UTC") -> DataFrame:
+    """Per patient, the qualifying report with the greatest time, ties by smallest id.
+
+    "Same day" is the calendar date in ``zone`` (UTC unless given).
+    """
+    qualifying = reports_on_lab_days(stg_observation, stg_diagnostic_report, codes, zone).select(
         "patient_id", "diagnostic_report_id", "effective_at", "code", "resource")
     newest = first_per_key(qualifying, ["patient_id"],
                            [-F.unix_micros("effective_at"), F.col("diagnostic_report_id")])

@@ -29,16 +29,26 @@ def _two_step(current: DataFrame, texts: list, typed: list, keep_doc: bool) -> D
     return evaluated_once(extracted.select(*typed, *(["doc"] if keep_doc else [])))
 
 
-def stage_patient(current: DataFrame, keep_doc: bool = False) -> DataFrame:
-    """patient_id, gender, birth_date, deceased_at, family_name, given_name, resource."""
+def stage_patient(current: DataFrame, keep_doc: bool = False, quoted_names: bool = False) -> DataFrame:
+    """patient_id, gender, birth_date, deceased_at, family_name, given_name, resource.
+
+    Names are plain text. ``quoted_names=True`` returns them as JSON text
+    instead (``"Stone"`` with its quotes), as a JSON path operator would.
+    """
     doc = F.col("doc")
+
+    def name_part(path: str):
+        if quoted_names:
+            return F.to_json(F.try_variant_get(doc, path, "variant"))
+        return J.vstr(doc, path)
+
     texts = [
         F.col("id").alias("patient_id"),
         J.vstr(doc, "$.gender").alias("gender"),
         J.vstr(doc, "$.birthDate").alias("_birth"),
         J.vstr(doc, "$.deceasedDateTime").alias("_deceased"),
-        J.vstr(doc, "$.name[0].family").alias("family_name"),
-        J.vstr(doc, "$.name[0].given[0]").alias("given_name"),
+        name_part("$.name[0].family").alias("family_name"),
+        name_part("$.name[0].given[0]").alias("given_name"),
         "resource",
     ]
     typed = [

@@ -77,3 +77,24 @@ def test_reference_rules(spark):
 def test_source_local_day(spark):
     assert _one_column(spark, ["2021-06-01T22:00:00-04:00", "2021-06-01"], source_local_day) == [
         "2021-06-01", "2021-06-01"]
+
+
+def test_local_date_follows_the_zone(spark):
+    from careplane.functions.times import local_date
+    df = spark.createDataFrame([("2021-06-02T01:30:00Z",)], "v string")
+    got = df.select(local_date(iso_instant(F.col("v")), "UTC"), local_date(iso_instant(F.col("v")), "America/New_York"),
+                    local_date(iso_instant(F.col("v")), "Asia/Tokyo")).first()
+    assert tuple(got) == (dt.date(2021, 6, 2), dt.date(2021, 6, 1), dt.date(2021, 6, 2))
+
+
+def test_quoted_names_keep_json_quotes(spark):
+    from careplane.plans.staging import stage_patient
+    # A made-up patient document.
+    df = spark.createDataFrame([("p1", '{"id":"p1","name":[{"family":"Stone","given":["Ada"]}]}')],
+                               "id string, resource string").select(
+        "id", F.lit(None).cast("string").alias("patient_reference"), "resource",
+        F.try_parse_json("resource").alias("doc"))
+    plain = stage_patient(df).first()
+    quoted = stage_patient(df, quoted_names=True).first()
+    assert (plain.family_name, plain.given_name) == ("Stone", "Ada")
+    assert (quoted.family_name, quoted.given_name) == ('"Stone"', '"Ada"')
