@@ -103,14 +103,11 @@ def raw_diagnostic_report_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_table(loaded(spark, base_dir, "DiagnosticReport"), "DiagnosticReport")
 
 
-def load_counts(classified: DataFrame, resource_type: str, distinct_ids: bool = True) -> DataFrame:
+def load_counts(classified: DataFrame, resource_type: str) -> DataFrame:
     """Per-type load accounting from classified lines; counts add up to ``lines``.
 
     One aggregation pass: line statuses and the number of distinct kept ids
-    come from the same scan (the distinct count is exact). With
-    ``distinct_ids=False`` the distinct count is skipped: ``loaded`` is NULL
-    and ``repeated`` holds all kept lines, for callers that count the ids of
-    the written table instead.
+    come from the same scan (the distinct count is exact).
     """
     with_ref = with_reference(classified, resource_type)
     is_ok = F.col("status") == J.STATUS_OK
@@ -122,13 +119,11 @@ def load_counts(classified: DataFrame, resource_type: str, distinct_ids: bool =
         F.count_if(F.col("status") == J.STATUS_NO_ID).alias("missing_id"),
         F.count_if(is_ok & ~kept).alias("missing_reference"),
         F.count_if(kept).alias("_kept"),
-        (F.count_distinct(F.when(kept, F.col("doc_id"))) if distinct_ids
-         else F.lit(None).cast("bigint")).alias("loaded"),
+        F.count_distinct(F.when(kept, F.col("doc_id"))).alias("loaded"),
     )
     return per_type.select(
         "resource_type", "lines", "blank_lines", "invalid_lines", "missing_id",
-        "missing_reference",
-        (F.col("_kept") - F.coalesce(F.col("loaded"), F.lit(0))).alias("repeated"), "loaded")
+        "missing_reference", (F.col("_kept") - F.col("loaded")).alias("repeated"), "loaded")
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -138,14 +133,18 @@ def quarantine(classified: DataFrame) -> DataFrame:
         F.col("status").alias("reason"), F.col("text").alias("line"))
 
 
-def dropped_lines(classified: DataFrame, resource_type: str) -> DataFrame:
-    """Valid objects a load drops: no usable id, or (facts) no string patient reference."""
+def rejected_lines(classified: DataFrame, resource_type: str) -> DataFrame:
+    """Every line a load does not keep, with its reason: blank, invalid, not_object, no_id,
+    no_field or no_reference. Invalid and non-object lines carry their text for quarantine."""
     with_ref = with_reference(classified, resource_type)
-    reason = (F.when(F.col("status") == J.STATUS_NO_ID, F.lit("no_id"))
+    reason = (F.when(F.col("status") != J.STATUS_OK, F.col("status"))
               .when(F.col("reference_kind") != "string", F.col("reference_kind")))
-    return with_ref.where(F.col("status").isin(J.STATUS_NO_ID, J.STATUS_OK)) \
-        .withColumn("reason", reason).where(F.col("reason").isNotNull()) \
-        .select("resource_type", "export_id", "file_name", "line_no", "line_id", "doc_id", "reason")
+    quarantined = F.col("status").isin(J.STATUS_INVALID, J.STATUS_NOT_OBJECT)
+    return with_ref.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "resource_type", "export_id", "file_name", "line_no", "line_id", "reason",
+        F.when(F.col("status") == J.STATUS_NO_ID, F.lit(None).cast("string")).otherwise(F.col("doc_id"))
+        .alias("doc_id"),
+        F.when(quarantined, F.col("text")).alias("line"))
 
 
 def bulk_export_counts(spark: SparkSession, base_dir: str) -> DataFrame:
