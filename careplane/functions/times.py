@@ -48,18 +48,41 @@ def _fail_unless_null(text: Column, what: str, kind: str) -> Column:
     return F.when(text.isNotNull(), failure).cast(kind)
 
 
-def iso_instant(text: Column, what: str = "time") -> Column:
+def _iso_instant_sql(name: str, what: str) -> str:
+    t = f"`{name}`"
+    leap = f"(substr({t}, 11, 1) = 'T' AND substr({t}, 17, 3) = ':60')"
+    folded = f"CASE WHEN {leap} THEN concat(substr({t}, 1, 17), '59', substr({t}, 20)) ELSE {t} END"
+    offset = f"(endswith({t}, 'Z') OR substr({t}, length({t}) - 5, 6) RLIKE '^[+-][0-9]{{2}}:[0-9]{{2}}$')"
+    normalised = (f"CASE WHEN length({t}) = 4 THEN concat({t}, '-01-01T00:00:00Z') "
+                  f"WHEN length({t}) = 7 THEN concat({t}, '-01T00:00:00Z') "
+                  f"WHEN length({t}) = 10 THEN concat({t}, 'T00:00:00Z') "
+                  f"WHEN {offset} THEN {folded} ELSE concat({folded}, 'Z') END")
+    extra = f"CASE WHEN {leap} THEN INTERVAL 1 SECOND ELSE INTERVAL 0 SECOND END"
+    failure = f"CAST(CASE WHEN {t} IS NOT NULL THEN raise_error(concat('not a valid ISO-8601 {what}: ', {t})) END AS TIMESTAMP)"
+    return f"coalesce(try_to_timestamp({normalised}) + {extra}, {failure})"
+
+
+def iso_instant(text: Column | str, what: str = "time") -> Column:
     """ISO-8601 text to a TIMESTAMP instant; NULL for NULL; error for any other bad text.
 
-    ``text`` should be a column reference (it is used several times).
+    Give ``text`` as a column name (one SQL expression, built in one JVM call)
+    or as a column reference; it is used several times, so not a large expression.
     """
+    if isinstance(text, str):
+        return F.expr(_iso_instant_sql(text, what))
     extra = F.when(is_leap_second(text), F.expr("INTERVAL 1 SECOND")).otherwise(F.expr("INTERVAL 0 SECOND"))
     parsed = F.try_to_timestamp(_normalised(text)) + extra
     return F.coalesce(parsed, _fail_unless_null(text, what, "timestamp"))
 
 
-def iso_date(text: Column, what: str = "date") -> Column:
+def iso_date(text: Column | str, what: str = "date") -> Column:
     """ISO-8601 date text (possibly partial, padded to the first month/day) to DATE."""
+    if isinstance(text, str):
+        t = f"`{text}`"
+        return F.expr(f"coalesce(try_to_date(CASE WHEN length({t}) = 4 THEN concat({t}, '-01-01') "
+                      f"WHEN length({t}) = 7 THEN concat({t}, '-01') ELSE {t} END), "
+                      f"CAST(CASE WHEN {t} IS NOT NULL THEN raise_error(concat('not a valid ISO-8601 {what}: ', {t})) "
+                      f"END AS DATE))")
     size = F.length(text)
     padded = (F.when(size == 4, F.concat(text, F.lit("-01-01")))
               .when(size == 7, F.concat(text, F.lit("-01")))

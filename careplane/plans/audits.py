@@ -30,7 +30,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def statuses(current: DataFrame, resource_type: str) -> DataFrame:
     """Loaded resources of one type per status text (NULL when absent)."""
     return current.groupBy(F.lit(resource_type).alias("resource_type"),
-                           J.vstr(F.col("doc"), "$.status").alias("status")) \
+                           J.vstr("doc", "$.status").alias("status")) \
         .agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -54,8 +54,8 @@ def time_text_form(text: Column, missing: Column) -> Column:
 def time_text_profile(current: DataFrame, resource_type: str) -> DataFrame:
     """Per form of the type's time field: rows and rows with fractional seconds."""
     path = f"$.{TIME_FIELD[resource_type]}"
-    texts = current.select(J.vstr(F.col("doc"), path).alias("_text"),
-                           J.is_missing_or_null(F.col("doc"), path).alias("_missing"))
+    texts = current.select(J.vstr("doc", path).alias("_text"),
+                           J.is_missing_or_null("doc", path).alias("_missing"))
     fraction = F.coalesce(F.col("_text").rlike(r"T\d{2}:\d{2}:\d{2}\.\d+"), F.lit(False))
     return texts.groupBy(F.lit(resource_type).alias("resource_type"),
                          time_text_form(F.col("_text"), F.col("_missing")).alias("form")) \

@@ -31,7 +31,7 @@ def objects(spark: SparkSession, base_dir: str, resource_type: str) -> DataFrame
     """Every valid JSON object line of one type: text, doc, id (string or NULL), patient_id."""
     lines = classify(landed_lines(spark, base_dir, resource_type)) \
         .where(F.col("status").isin(*VALID_OBJECT))
-    doc = F.col("doc")
+    doc = "doc"
     member = SUBJECT_MEMBER.get(resource_type)
     reference = J.vstr(doc, f"$.{member}.reference") if member else F.lit(None).cast("string")
     extracted = lines.select("line_id", "text", "doc", J.vstr(doc, "$.id").alias("id"),
@@ -40,7 +40,7 @@ def objects(spark: SparkSession, base_dir: str, resource_type: str) -> DataFrame
 
 
 def _first_coding(imm: DataFrame) -> DataFrame:
-    doc = F.col("doc")
+    doc = "doc"
     return imm.select(
         "patient_id",
         F.coalesce(J.array_length(doc, "$.vaccineCode.coding"), F.lit(0)).alias("codings"),
@@ -84,7 +84,7 @@ def roster(patients: DataFrame) -> DataFrame:
 
 def vital_sign_lines_per_patient(observations: DataFrame, category: str = VITAL_SIGNS_CATEGORY) -> DataFrame:
     """Vital-sign observation lines per direct patient id."""
-    first_category = J.vstr(F.col("doc"), "$.category[0].coding[0].code")
+    first_category = J.vstr("doc", "$.category[0].coding[0].code")
     vitals = observations.where((first_category == category) & F.col("patient_id").isNotNull())
     return vitals.groupBy("patient_id").agg(F.count(F.lit(1)).alias("vital_sign_count"))
 
@@ -116,7 +116,7 @@ def latest_report_on_local_lab_day(observations: DataFrame, reports: DataFrame,
     ids last. The per-patient pick is a ``row_number`` window filtered to 1,
     which Spark plans with a partial group limit before the shuffle.
     """
-    doc = F.col("doc")
+    doc = "doc"
     labs = observations.select(
         "patient_id", J.vstr(doc, "$.code.coding[0].code").alias("code"),
         J.vstr(doc, "$.effectiveDateTime").alias("effective_text"))

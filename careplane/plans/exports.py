@@ -127,9 +127,9 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     for rtype in fact_types:
         classified = classify(landed_lines(spark, base_dir, rtype)).where(F.col("status") == J.STATUS_OK)
         texts = classified.select("resource_type", "export_id", "exported_at",
-                                  J.vstr(F.col("doc"), f"$.{FACT_TIME_FIELD[rtype]}").alias("_time_text"))
+                                  J.vstr("doc", f"$.{FACT_TIME_FIELD[rtype]}").alias("_time_text"))
         frames.append(texts.select("resource_type", "export_id", "exported_at",
-                                   iso_instant(F.col("_time_text")).alias("clinical_at")))
+                                   iso_instant("_time_text").alias("clinical_at")))
     facts = frames[0].unionByName(frames[1]).unionByName(frames[2])
     # One row per export run: bounded by the export schedule, not by the data.
     order = F.broadcast(export_order(all_landed_lines(spark, base_dir, fact_types))
@@ -159,8 +159,8 @@ def version_history(ok: DataFrame) -> DataFrame:
         F.col("text") != F.lag("text").over(per_id), F.lit(True)))
     starts = marked.where("_changed").select(
         "resource_type", "id", "line_id", F.col("exported_at").alias("valid_from"),
-        J.vtext(F.col("doc"), "$.meta.versionId").alias("version_id"),
-        J.vstr(F.col("doc"), "$.meta.lastUpdated").alias("_last_updated"))
+        J.vtext("doc", "$.meta.versionId").alias("version_id"),
+        J.vstr("doc", "$.meta.lastUpdated").alias("_last_updated"))
     versions = starts.withColumn("version_no", F.row_number().over(
         Window.partitionBy("resource_type", "id").orderBy("valid_from", "line_id")).cast("int"))
     versions = versions.withColumn("valid_to", F.lead("valid_from").over(
@@ -168,7 +168,7 @@ def version_history(ok: DataFrame) -> DataFrame:
     return versions.select(
         "resource_type", "id", "version_no", "line_id", "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"), "version_id",
-        iso_instant(F.col("_last_updated"), "meta.lastUpdated").alias("last_updated"))
+        iso_instant("_last_updated", "meta.lastUpdated").alias("last_updated"))
 
 
 def resource_version_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,10 +33,10 @@ def classify(lines: DataFrame) -> DataFrame:
     staged = lines.withColumn("text", J.trimmed("line")).drop("line")
     staged = staged.withColumn("_blank", F.col("text") == "")
     staged = staged.withColumn(
-        "_single", F.when(~F.col("_blank"), J.is_single_json_value(F.col("text"))))
+        "_single", F.when(~F.col("_blank"), J.is_single_json_value("text")))
     staged = staged.withColumn("_object", F.col("_single") & F.col("text").startswith("{"))
     staged = staged.withColumn("doc", F.when(F.col("_object"), F.try_parse_json("text")))
-    id_type = J.variant_type(F.col("doc"), "$.id")
+    id_type = J.variant_type("doc", "$.id")
     id_text = F.try_variant_get(F.col("doc"), "$.id", "string")
     good_id = (id_type == "STRING") & (id_text != "")
     status = (
@@ -79,7 +79,7 @@ def with_reference(classified: DataFrame, resource_type: str) -> DataFrame:
     if member is None:
         return classified.withColumn("patient_reference", F.lit(None).cast("string")) \
             .withColumn("reference_kind", F.lit("string"))
-    doc = F.col("doc")
+    doc = "doc"
     reference = J.vstr(doc, f"$.{member}.reference")
     kind = (F.when(reference.isNotNull(), F.lit("string"))
             .when(J.is_missing_or_null(doc, f"$.{member}"), F.lit("no_field"))

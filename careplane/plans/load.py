@@ -70,7 +70,7 @@ def raw_table(current: DataFrame, resource_type: str, keep: tuple[str, ...] = ()
     ``keep`` names extra columns to carry, such as ``line_id`` and ``exported_at``.
     """
     key = F.col("id").alias(KEY_COLUMN[resource_type])
-    doc = F.col("doc")
+    doc = "doc"
     if resource_type == "Patient":
         columns = [key, "resource"]
     elif resource_type == "Observation":

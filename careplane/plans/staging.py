@@ -35,7 +35,7 @@ def stage_patient(current: DataFrame, keep_doc: bool = False, quoted_names: bool
     Names are plain text. ``quoted_names=True`` returns them as JSON text
     instead (``"Stone"`` with its quotes), as a JSON path operator would.
     """
-    doc = F.col("doc")
+    doc = "doc"
 
     def name_part(path: str):
         if quoted_names:
@@ -53,8 +53,8 @@ def stage_patient(current: DataFrame, keep_doc: bool = False, quoted_names: bool
     ]
     typed = [
         "patient_id", "gender",
-        iso_date(F.col("_birth"), "birthDate").alias("birth_date"),
-        iso_instant(F.col("_deceased"), "deceasedDateTime").alias("deceased_at"),
+        iso_date("_birth", "birthDate").alias("birth_date"),
+        iso_instant("_deceased", "deceasedDateTime").alias("deceased_at"),
         "family_name", "given_name", "resource",
     ]
     return _two_step(current, texts, typed, keep_doc)
@@ -63,7 +63,7 @@ def stage_patient(current: DataFrame, keep_doc: bool = False, quoted_names: bool
 def stage_immunization(current: DataFrame, keep_doc: bool = False) -> DataFrame:
     """immunization_id, patient_reference, status, occurrence_at, cvx_system, cvx_code,
     vaccine_display, resource."""
-    doc = F.col("doc")
+    doc = "doc"
     texts = [
         F.col("id").alias("immunization_id"),
         "patient_reference",
@@ -76,7 +76,7 @@ def stage_immunization(current: DataFrame, keep_doc: bool = False) -> DataFrame:
     ]
     typed = [
         "immunization_id", "patient_reference", "status",
-        iso_instant(F.col("_occurrence"), "occurrenceDateTime").alias("occurrence_at"),
+        iso_instant("_occurrence", "occurrenceDateTime").alias("occurrence_at"),
         "cvx_system", "cvx_code", "vaccine_display", "resource",
     ]
     return _two_step(current, texts, typed, keep_doc)
@@ -84,7 +84,7 @@ def stage_immunization(current: DataFrame, keep_doc: bool = False) -> DataFrame:
 
 def stage_observation(current: DataFrame, keep_doc: bool = False) -> DataFrame:
     """observation_id, patient_reference, category, code, status, effective_at, resource."""
-    doc = F.col("doc")
+    doc = "doc"
     texts = [
         F.col("id").alias("observation_id"),
         "patient_reference",
@@ -96,7 +96,7 @@ def stage_observation(current: DataFrame, keep_doc: bool = False) -> DataFrame:
     ]
     typed = [
         "observation_id", "patient_reference", "category", "code", "status",
-        iso_instant(F.col("_effective"), "effectiveDateTime").alias("effective_at"),
+        iso_instant("_effective", "effectiveDateTime").alias("effective_at"),
         "resource",
     ]
     return _two_step(current, texts, typed, keep_doc)
@@ -104,7 +104,7 @@ def stage_observation(current: DataFrame, keep_doc: bool = False) -> DataFrame:
 
 def stage_diagnostic_report(current: DataFrame, keep_doc: bool = False) -> DataFrame:
     """diagnostic_report_id, patient_reference, code, status, effective_at, resource."""
-    doc = F.col("doc")
+    doc = "doc"
     texts = [
         F.col("id").alias("diagnostic_report_id"),
         "patient_reference",
@@ -115,7 +115,7 @@ def stage_diagnostic_report(current: DataFrame, keep_doc: bool = False) -> DataF
     ]
     typed = [
         "diagnostic_report_id", "patient_reference", "code", "status",
-        iso_instant(F.col("_effective"), "effectiveDateTime").alias("effective_at"),
+        iso_instant("_effective", "effectiveDateTime").alias("effective_at"),
         "resource",
     ]
     return _two_step(current, texts, typed, keep_doc)

@@ -75,7 +75,7 @@ def streaming_vital_sign_counts(spark: SparkSession, base_dir: str, state_dir: s
     facts = fact_lines(landing_stream(spark, base_dir, "Observation", max_files_per_trigger), "Observation")
     contributions = facts.select(
         "resource_type", "id", "line_id", "exported_at", "patient_id",
-        F.coalesce(J.vstr(F.col("doc"), "$.category[0].coding[0].code") == category, F.lit(False))
+        F.coalesce(J.vstr("doc", "$.category[0].coding[0].code") == category, F.lit(False))
         .cast("int").alias("vital"))
     payload = [StructField("patient_id", StringType()), StructField("vital", IntegerType())]
     changes = keyed_changes(contributions, payload)
@@ -89,11 +89,11 @@ def streaming_daily_observation_counts(spark: SparkSession, base_dir: str, state
     folder = state_dir or f"{work_dir(spark)}/stream_daily_counts"
     facts = fact_lines(landing_stream(spark, base_dir, "Observation", max_files_per_trigger), "Observation")
     texts = facts.select("resource_type", "id", "line_id", "exported_at",
-                         J.vstr(F.col("doc"), "$.category[0].coding[0].code").alias("category"),
-                         J.vstr(F.col("doc"), "$.effectiveDateTime").alias("_time"))
+                         J.vstr("doc", "$.category[0].coding[0].code").alias("category"),
+                         J.vstr("doc", "$.effectiveDateTime").alias("_time"))
     contributions = texts.select(
         "resource_type", "id", "line_id", "exported_at", "category",
-        utc_date(iso_instant(F.col("_time"), "effectiveDateTime")).alias("day"),
+        utc_date(iso_instant("_time", "effectiveDateTime")).alias("day"),
         F.col("_time").isNotNull().cast("int").alias("dated"))
     payload = [StructField("day", DateType()), StructField("category", StringType()),
                StructField("dated", IntegerType())]
@@ -114,7 +114,7 @@ def streaming_influenza_cohort(spark: SparkSession, base_dir: str, state_dir: st
     """
     folder = state_dir or f"{work_dir(spark)}/stream_flu_cohort"
     facts = fact_lines(landing_stream(spark, base_dir, "Immunization", max_files_per_trigger), "Immunization")
-    doc = F.col("doc")
+    doc = "doc"
     texts = facts.select(
         "resource_type", "id", "line_id", "exported_at", "patient_id",
         J.vstr(doc, "$.vaccineCode.coding[0].display").alias("_display"),
@@ -123,7 +123,7 @@ def streaming_influenza_cohort(spark: SparkSession, base_dir: str, state_dir: st
     contributions = texts.select(
         "resource_type", "id", "line_id", "exported_at", "patient_id",
         is_influenza(F.col("_display"), F.col("_code"), codes, term).cast("int").alias("flu"),
-        iso_instant(F.col("_time"), "occurrenceDateTime").alias("occurrence_at"))
+        iso_instant("_time", "occurrenceDateTime").alias("occurrence_at"))
     payload = [StructField("patient_id", StringType()), StructField("flu", IntegerType()),
                StructField("occurrence_at", TimestampType())]
     changes = keyed_changes(contributions, payload)
