@@ -173,3 +173,30 @@ def version_history(ok: DataFrame) -> DataFrame:
 
 def resource_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return version_history(ok_lines(spark, base_dir))
+
+
+def error_events(landed: DataFrame, log: DataFrame) -> DataFrame:
+    """Each exporter error event with its message and what its export run still landed.
+
+    Error events appear in runs that complete anyway; this shows, per error,
+    whether the run completed and how many files and lines landed from it.
+    """
+    detail = F.try_parse_json(F.col("detail"))
+    errors = log.where(F.col("event_id") == "error").select(
+        "export_id", "log_id", "logged_at",
+        F.try_variant_get(detail, "$.severity", "string").alias("severity"),
+        F.try_variant_get(detail, "$.message", "string").alias("message"))
+    completed = log.groupBy("export_id").agg(
+        F.bool_or(F.col("event_id") == "export_complete").alias("completed"))
+    arrived = landed.groupBy("export_id").agg(
+        F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines"))
+    joined = errors.join(completed, "export_id", "left").join(arrived, "export_id", "left")
+    return joined.select(
+        "export_id", "log_id", "logged_at", "severity", "message",
+        F.coalesce(F.col("completed"), F.lit(False)).alias("completed"),
+        F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"))
+
+
+def export_error_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return error_events(all_landed_lines(spark, base_dir), export_log(spark, base_dir))

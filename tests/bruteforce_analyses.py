@@ -540,3 +540,47 @@ def category_shapes(base):
         counts[1] += anywhere
         counts[2] += first
     return {k: tuple(v) for k, v in out.items()}
+
+
+def error_events(base):
+    log = bf.read_rows(base, "export_log")
+    completed = defaultdict(bool)
+    for e in log:
+        completed[e["export_id"]] |= e["event_id"] == "export_complete"
+    landed = defaultdict(list)
+    for _, row in all_landed(base):
+        landed[row["export_id"]].append(row["file_name"])
+    out = {}
+    for e in log:
+        if e["event_id"] != "error":
+            continue
+        d = json.loads(e["detail"])
+        files = landed.get(e["export_id"], [])
+        out[e["log_id"]] = (e["export_id"], e["logged_at"].replace(tzinfo=None), d.get("severity"), d.get("message"),
+                            completed[e["export_id"]], len(set(files)), len(files))
+    return out
+
+
+def value_outliers(base, threshold=4.0, min_rows=10):
+    rows = []
+    for r in bf.stg_observation(base).values():
+        value = _number(bf.get(r["doc"], "valueQuantity", "value"))
+        if r["code"] is not None and value is not None:
+            rows.append((r["observation_id"], _pid(r), r["code"], bf.get_str(r["doc"], "valueQuantity", "unit"), value))
+    groups = defaultdict(list)
+    for row in rows:
+        groups[(row[2], row[3])].append(row[4])
+    stats = {}
+    for key, values in groups.items():
+        if len(values) >= min_rows:
+            mean = sum(values) / len(values)
+            std = math.sqrt(sum((v - mean) ** 2 for v in values) / len(values))
+            if std > 0:
+                stats[key] = (mean, std)
+    out = {}
+    for oid, pid, code, unit, value in rows:
+        if (code, unit) in stats:
+            mean, std = stats[(code, unit)]
+            if abs((value - mean) / std) > threshold:
+                out[oid] = (pid, code, unit, value)
+    return out

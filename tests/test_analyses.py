@@ -325,3 +325,15 @@ def test_possible_duplicate_patients_normalises_names(spark):
            for r in duplicate_candidates(df).collect()}
     assert got == {("stone", "ada", dt.date(1980, 1, 1)): ["p1", "p2"],
                    ("lo pez", "zé", dt.date(1990, 2, 2)): ["p3", "p4"]}
+
+
+def test_export_error_events(spark, base):
+    got = keyed(exports.export_error_events(spark, base), ["log_id"],
+                ["export_id", "logged_at", "severity", "message", "completed", "files", "lines"])
+    assert got == ba.error_events(base)
+
+
+def test_observation_value_outliers(spark, base):
+    got = keyed(observations.observation_value_outliers(spark, base), ["observation_id"],
+                ["patient_id", "code", "unit", "value"])
+    assert got == ba.value_outliers(base)
