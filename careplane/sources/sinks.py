@@ -26,24 +26,30 @@ def new_version() -> str:
 
 
 def publish(df: DataFrame, table_dir: str, fmt: str = "parquet",
-            partition_by: list[str] | None = None, version: str | None = None) -> str:
+            partition_by: list[str] | None = None, prefix: str | None = None) -> str:
     """Write ``df`` as a new version of the table at ``table_dir``; return the version folder.
 
-    ``version`` names the version explicitly (for example after a stream's batch
-    id); an uncommitted folder of that name left by a failed attempt is replaced.
+    Every call writes a folder that did not exist before, so nothing is ever
+    overwritten or deleted. ``prefix`` starts the version name (for example a
+    stream's batch id) so that versions sort by it; a unique suffix follows.
     """
     spark = df.sparkSession
-    version = version or new_version()
+    version = f"{prefix}-{uuid.uuid4().hex[:8]}" if prefix else new_version()
     target = f"{table_dir.rstrip('/')}/{version}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(target)
     marker = spark.createDataFrame([(version,)], "version string")
-    marker.coalesce(1).write.mode("overwrite").text(f"{table_dir.rstrip('/')}/{COMMITS}/{version}")
+    marker.coalesce(1).write.mode("errorifexists").text(f"{table_dir.rstrip('/')}/{COMMITS}/{version}")
     return target
 
 
+def is_committed(spark: SparkSession, table_dir: str, prefix: str) -> bool:
+    """Whether a version whose name starts with ``prefix`` has been committed."""
+    return any(name.startswith(f"{prefix}-") for name in committed_versions(spark, table_dir))
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> set[str]:
     """Names of the committed versions of a table (one small marker file each)."""
     try:

@@ -23,7 +23,7 @@ from careplane.functions.times import iso_instant, utc_date
 from careplane.plans.lines import classify
 from careplane.plans.load import kept_lines
 from careplane.session import work_dir
-from careplane.sources.sinks import committed_versions, current_version, publish, read_published
+from careplane.sources.sinks import current_version, is_committed, publish, read_published
 from careplane.streaming.ingest import landing_stream
 from careplane.streaming.upserts import keyed_changes
 
@@ -51,18 +51,21 @@ def run_folding(changes: DataFrame, state_dir: str, fold: Callable[[DataFrame, s
 
 
 def counting_fold(table_dir: str, keys: Sequence[str], value: str, out_name: str) -> Callable[[DataFrame, str], None]:
-    """Fold a batch of changes into a count table: previous counts plus the sum of op * value."""
+    """Fold a batch of changes into a count table: previous counts plus the sum of op * value.
+
+    A batch already committed (a replay after a restart) is skipped.
+    """
 
     def fold(batch: DataFrame, version: str) -> None:
         spark = batch.sparkSession
-        if version in committed_versions(spark, table_dir):
+        if is_committed(spark, table_dir, version):
             return
         deltas = batch.groupBy(*keys).agg(F.sum(F.col("op") * F.col(value)).alias(out_name))
         previous = read_published(spark, table_dir) if current_version(spark, table_dir) else None
         merged = deltas if previous is None else previous.unionByName(deltas)
         totals = merged.groupBy(*keys).agg(F.sum(out_name).cast("bigint").alias(out_name)) \
             .where(F.col(out_name) > 0)
-        publish(totals, table_dir, version=version)
+        publish(totals, table_dir, prefix=version)
 
     return fold
 
@@ -131,17 +134,18 @@ def streaming_influenza_cohort(spark: SparkSession, base_dir: str, state_dir: st
 
     def fold(batch: DataFrame, version: str) -> None:
         session = batch.sparkSession
-        if version in committed_versions(session, cohort_dir):
+        if is_committed(session, cohort_dir, version):
             return
         previous = read_published(session, rows_dir) if current_version(session, rows_dir) else None
         changed = batch.select("id").distinct()
         added = batch.where((F.col("op") == 1) & (F.col("flu") == 1)).select("id", "patient_id", "occurrence_at")
         kept = added if previous is None else \
             previous.join(changed, "id", "left_anti").unionByName(added)
-        publish(kept, rows_dir, version=version)
+        if not is_committed(session, rows_dir, version):
+            publish(kept, rows_dir, prefix=version)
         rows = read_published(session, rows_dir)
         cohort = rows.groupBy("patient_id").agg(F.min("occurrence_at").alias("first_flu_at"))
-        publish(cohort, cohort_dir, version=version)
+        publish(cohort, cohort_dir, prefix=version)
 
     run_folding(changes, folder, fold)
     return read_published(spark, cohort_dir)

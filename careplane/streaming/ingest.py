@@ -9,6 +9,8 @@ sizes, and a replayed batch rewrites the same log folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -72,8 +74,10 @@ def run_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str,
     changes = keyed_changes(upsert_candidates(lines), payload, emit_retractions=False)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("op") == 1).drop("op").write.mode("overwrite") \
-            .parquet(f"{state_dir}/upserts/batch={batch_id}")
+        # Each attempt writes a folder of its own; a replayed batch adds the same
+        # upserts again, which the latest-per-id read collapses.
+        batch.where(F.col("op") == 1).drop("op").write.mode("errorifexists") \
+            .parquet(f"{state_dir}/upserts/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     upserts = changes.writeStream.foreachBatch(append_batch) \
         .option("checkpointLocation", f"{state_dir}/checkpoints/upserts") \
@@ -84,8 +88,8 @@ def run_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str,
 
 def raw_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current version of every ingested resource: latest upsert per (resource_type, id)."""
-    log = spark.read.parquet(f"{state_dir}/upserts")
-    current = latest_per_key(log.drop("batch"), ["resource_type", "id"], ["exported_us", "line_id"])
+    log = spark.read.parquet(f"{state_dir}/upserts").drop("batch", "attempt")
+    current = latest_per_key(log, ["resource_type", "id"], ["exported_us", "line_id"])
     return current.select("resource_type", "id", "line_id",
                           F.timestamp_micros("exported_us").alias("exported_at"),
                           "patient_reference", "resource")
