@@ -58,7 +58,8 @@ def _iso_instant_sql(name: str, what: str) -> str:
                   f"WHEN length({t}) = 10 THEN concat({t}, 'T00:00:00Z') "
                   f"WHEN {offset} THEN {folded} ELSE concat({folded}, 'Z') END")
     extra = f"CASE WHEN {leap} THEN INTERVAL 1 SECOND ELSE INTERVAL 0 SECOND END"
-    failure = f"CAST(CASE WHEN {t} IS NOT NULL THEN raise_error(concat('not a valid ISO-8601 {what}: ', {t})) END AS TIMESTAMP)"
+    message = f"concat('not a valid ISO-8601 {what}: ', {t})"
+    failure = f"CAST(CASE WHEN {t} IS NOT NULL THEN raise_error({message}) END AS TIMESTAMP)"
     return f"coalesce(try_to_timestamp({normalised}) + {extra}, {failure})"
 
 

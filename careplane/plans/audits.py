@@ -35,6 +35,7 @@ def statuses(current: DataFrame, resource_type: str) -> DataFrame:
 
 
 def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded resources per type and status, exposing entered-in-error and not-done records."""
     return _union([statuses(loaded(spark, base_dir, rtype), rtype) for rtype in RESOURCE_TYPES])
 
 
@@ -63,6 +64,7 @@ def time_text_profile(current: DataFrame, resource_type: str) -> DataFrame:
 
 
 def timestamp_text_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shapes of the time texts of all loaded resources (missing, partial, leap second, offsets)."""
     return _union([time_text_profile(loaded(spark, base_dir, rtype), rtype) for rtype in RESOURCE_TYPES])
 
 
@@ -88,6 +90,7 @@ def reference_forms(current_facts: DataFrame, patient_ids: DataFrame) -> DataFra
 
 
 def reference_form_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patient-reference shapes per fact type and how both id rules treat them."""
     facts = _union([loaded(spark, base_dir, rtype).select(F.lit(rtype).alias("resource_type"), "patient_reference")
                     for rtype in ("Immunization", "Observation", "DiagnosticReport")])
     patients = loaded(spark, base_dir, "Patient").select(F.col("id").alias("patient_id"))

@@ -41,6 +41,7 @@ def repeated_ids(ok: DataFrame) -> DataFrame:
 
 
 def duplicate_resource_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resource ids landed more than once: exact re-sends versus new versions."""
     return repeated_ids(ok_lines(spark, base_dir))
 
 
@@ -55,6 +56,7 @@ def lines_without_reference(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_patient_reference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ok fact lines the loads drop because the patient reference is not a string."""
     return lines_without_reference(spark, base_dir)
 
 
@@ -80,6 +82,7 @@ def reconcile_files(landed: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def export_file_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exporter-claimed line counts per file against the lines that landed."""
     return reconcile_files(all_landed_lines(spark, base_dir), export_log(spark, base_dir))
 
 
@@ -107,6 +110,7 @@ def run_summary(landed: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def export_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per export run: timing, delta flag, files, landed lines and error events."""
     return run_summary(all_landed_lines(spark, base_dir), export_log(spark, base_dir))
 
 
@@ -144,6 +148,7 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arrival_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fact type and export, lines dated before the previous export was taken."""
     return late_arrivals(spark, base_dir)
 
 
@@ -172,6 +177,7 @@ def version_history(ok: DataFrame) -> DataFrame:
 
 
 def resource_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every resource's versions across exports with validity periods."""
     return version_history(ok_lines(spark, base_dir))
 
 
@@ -199,4 +205,5 @@ def error_events(landed: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def export_error_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exporter error events with the outcome of their export run."""
     return error_events(all_landed_lines(spark, base_dir), export_log(spark, base_dir))

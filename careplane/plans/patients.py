@@ -42,6 +42,7 @@ def activity_span(facts: DataFrame, stg_patient: DataFrame) -> DataFrame:
 
 
 def patient_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per referenced patient id: fact counts by type, activity span and active days."""
     return activity_span(all_facts(spark, base_dir), staged(spark, base_dir, "Patient"))
 
 
@@ -54,6 +55,7 @@ def demographics(stg_patient: DataFrame) -> DataFrame:
 
 
 def patient_demographics_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded patients per gender and birth decade, with deceased counts."""
     return demographics(staged(spark, base_dir, "Patient"))
 
 
@@ -68,6 +70,7 @@ def most_active(facts: DataFrame, stg_patient: DataFrame, k: int = 100) -> DataF
 
 
 def most_active_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 loaded patients with the most loaded facts."""
     return most_active(all_facts(spark, base_dir), staged(spark, base_dir, "Patient"))
 
 
@@ -100,6 +103,7 @@ def influenza_and_lipid(stg_patient: DataFrame, stg_immunization: DataFrame, stg
 
 
 def influenza_and_lipid_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded patients with both an influenza immunization and a lipid lab."""
     return influenza_and_lipid(staged(spark, base_dir, "Patient"), staged(spark, base_dir, "Immunization"),
                                staged(spark, base_dir, "Observation"))
 
@@ -111,12 +115,14 @@ def without_facts(stg_patient: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def patients_without_immunization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded patients with no immunization record."""
     return without_facts(staged(spark, base_dir, "Patient"),
                          with_patient_id(staged(spark, base_dir, "Immunization")))
 
 
 def patients_without_vital_signs(spark: SparkSession, base_dir: str,
                                  category: str = VITAL_SIGNS_CATEGORY) -> DataFrame:
+    """Loaded patients with no vital-sign observation."""
     vitals = with_patient_id(staged(spark, base_dir, "Observation")).where(F.col("category") == category)
     return without_facts(staged(spark, base_dir, "Patient"), vitals)
 
@@ -130,6 +136,7 @@ def orphans(facts: DataFrame, stg_patient: DataFrame) -> DataFrame:
 
 
 def orphan_patient_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts whose referenced id matches no loaded patient, per type and id."""
     return orphans(all_facts(spark, base_dir), staged(spark, base_dir, "Patient"))
 
 
@@ -146,6 +153,7 @@ def lab_days(stg_observation: DataFrame, stg_diagnostic_report: DataFrame,
 
 
 def lipid_lab_patient_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per patient and UTC day with lipid labs: codes, lab rows, report present."""
     return lab_days(staged(spark, base_dir, "Observation"), staged(spark, base_dir, "DiagnosticReport"))
 
 
@@ -167,6 +175,7 @@ def record_index(stg_patient: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def patient_record_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per loaded patient, sorted ids of all their facts, for record retrieval."""
     return record_index(staged(spark, base_dir, "Patient"), all_facts(spark, base_dir))
 
 
@@ -181,6 +190,7 @@ def after_death(facts: DataFrame, stg_patient: DataFrame) -> DataFrame:
 
 
 def facts_after_death(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts dated after their patient's recorded death."""
     return after_death(all_facts(spark, base_dir), staged(spark, base_dir, "Patient"))
 
 
@@ -194,6 +204,7 @@ def before_birth(facts: DataFrame, stg_patient: DataFrame) -> DataFrame:
 
 
 def facts_before_birth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts dated before their patient's birth date."""
     return before_birth(all_facts(spark, base_dir), staged(spark, base_dir, "Patient"))
 
 
@@ -209,6 +220,7 @@ def duplicate_candidates(stg_patient: DataFrame) -> DataFrame:
 
 
 def possible_duplicate_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded patients sharing normalised name and birth date."""
     return duplicate_candidates(staged(spark, base_dir, "Patient"))
 
 
@@ -226,6 +238,7 @@ def subset_counts(stg_patient: DataFrame, facts: DataFrame, modulus: int = 100)
 
 
 def patient_subset_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per patient of the CRC-32 one-percent subset, their fact counts."""
     return subset_counts(staged(spark, base_dir, "Patient"), all_facts(spark, base_dir))
 
 
@@ -247,6 +260,7 @@ def vital_count_quantiles(profile: DataFrame, quantiles: Sequence[float] = (0.5,
 
 
 def approx_vital_count_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and upper quantiles of per-patient vital-sign counts."""
     return vital_count_quantiles(mart_patient_profile(spark, base_dir))
 
 
@@ -265,6 +279,7 @@ def power_of_two_buckets(profile: DataFrame) -> DataFrame:
 
 
 def vital_sign_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-patient vital-sign counts in power-of-two buckets."""
     return power_of_two_buckets(mart_patient_profile(spark, base_dir))
 
 
@@ -297,5 +312,6 @@ def code_usage(code_sets: DataFrame, stg_immunization: DataFrame, stg_observatio
 
 
 def code_set_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and patients matched by each stored code-set entry."""
     return code_usage(read_code_sets(spark, base_dir), staged(spark, base_dir, "Immunization"),
                       staged(spark, base_dir, "Observation"))

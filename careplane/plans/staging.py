@@ -140,16 +140,20 @@ def with_patient_id(df: DataFrame) -> DataFrame:
 
 
 def stg_patient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging relation of loaded patients."""
     return staged(spark, base_dir, "Patient")
 
 
 def stg_immunization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging relation of loaded immunizations."""
     return staged(spark, base_dir, "Immunization")
 
 
 def stg_observation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging relation of loaded observations."""
     return staged(spark, base_dir, "Observation")
 
 
 def stg_diagnostic_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging relation of loaded diagnostic reports."""
     return staged(spark, base_dir, "DiagnosticReport")

@@ -36,6 +36,7 @@ def fact_lines(lines: DataFrame, resource_type: str) -> DataFrame:
 
 
 def batch_version(batch_id: int) -> str:
+    """Version prefix of a table written for one micro-batch (sorts by batch id)."""
     return f"b{batch_id:012d}"
 
 

@@ -19,8 +19,8 @@ def _rows(df):
 
 def test_results_do_not_depend_on_partition_count(spark):
     base = data_dir("odd")
-    jobs = [marts.mart_patient_profile, marts.mart_recent_cholesterol_report, direct.q4_latest_cholesterol_report_local_day,
-            marts.mart_immunization_stats]
+    jobs = [marts.mart_patient_profile, marts.mart_recent_cholesterol_report,
+            direct.q4_latest_cholesterol_report_local_day, marts.mart_immunization_stats]
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = {}
     try:
