@@ -14,7 +14,7 @@ from careplane.plans.audits import STAGING_NAME, key_tests
 from careplane.plans.load import KEY_COLUMN
 from careplane.sources.landing import RESOURCE_TYPES
 from careplane.plans.warehouse import build_models, load_export
-from careplane.session import work_dir
+from careplane.session import job_dir
 
 ANSWER_SCHEMA = ("question", "item", "key", "value")
 
@@ -45,7 +45,7 @@ def warehouse_answers(spark: SparkSession, base_dir: str, target_dir: str | None
 
     A failing key test stops the run before any answer is produced.
     """
-    target = target_dir or f"{work_dir(spark)}/warehouse"
+    target = target_dir or job_dir(spark, "warehouse", base_dir)
     load_export(spark, base_dir, target)
     models = build_models(spark, target)
     tests = [key_tests(models[STAGING_NAME[rtype]].select(KEY_COLUMN[rtype]), STAGING_NAME[rtype],

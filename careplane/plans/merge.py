@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from careplane.operators.latest import latest_per_key
 from careplane.plans.lines import classify
 from careplane.plans.load import kept_lines, quarantine
-from careplane.session import work_dir
+from careplane.session import job_dir
 from careplane.sources.landing import RESOURCE_TYPES, landed_lines
 from careplane.sources.sinks import current_version, publish, read_published
 
@@ -80,6 +80,6 @@ def apply_exports(spark: SparkSession, base_dir: str, state_dir: str,
 
 def incremental_export_merge(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply every landed export not yet merged into the state table; return the state."""
-    return apply_exports(spark, base_dir, state_dir or f"{work_dir(spark)}/incremental")
+    return apply_exports(spark, base_dir, state_dir or job_dir(spark, "incremental", base_dir))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -59,3 +60,13 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         raise ValueError("spark.checkpoint.dir is not set; writing jobs need a shared folder")
     return path.rstrip("/")
+
+
+def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """Default folder of a writing job for one input folder, under :func:`work_dir`.
+
+    Incremental and streaming jobs keep state there, so it is keyed by the input:
+    the same job over another landing folder never resumes the wrong state.
+    """
+    digest = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/{job}/{digest}"

@@ -22,7 +22,7 @@ from careplane.functions.references import warehouse_patient_id
 from careplane.functions.times import iso_instant, utc_date
 from careplane.plans.lines import classify
 from careplane.plans.load import kept_lines
-from careplane.session import work_dir
+from careplane.session import job_dir
 from careplane.sources.sinks import current_version, is_committed, publish, read_published
 from careplane.streaming.ingest import landing_stream
 from careplane.streaming.upserts import keyed_changes
@@ -75,7 +75,7 @@ def streaming_vital_sign_counts(spark: SparkSession, base_dir: str, state_dir: s
                                 max_files_per_trigger: int | None = None,
                                 category: str = VITAL_SIGNS_CATEGORY) -> DataFrame:
     """Per patient id (known or not), vital-sign observations among current versions."""
-    folder = state_dir or f"{work_dir(spark)}/stream_vital_counts"
+    folder = state_dir or job_dir(spark, "stream_vital_counts", base_dir)
     facts = fact_lines(landing_stream(spark, base_dir, "Observation", max_files_per_trigger), "Observation")
     contributions = facts.select(
         "resource_type", "id", "line_id", "exported_at", "patient_id",
@@ -90,7 +90,7 @@ def streaming_vital_sign_counts(spark: SparkSession, base_dir: str, state_dir: s
 def streaming_daily_observation_counts(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC day and first category, current observations with a time; late lines included."""
-    folder = state_dir or f"{work_dir(spark)}/stream_daily_counts"
+    folder = state_dir or job_dir(spark, "stream_daily_counts", base_dir)
     facts = fact_lines(landing_stream(spark, base_dir, "Observation", max_files_per_trigger), "Observation")
     texts = facts.select("resource_type", "id", "line_id", "exported_at",
                          J.vstr("doc", "$.category[0].coding[0].code").alias("category"),
@@ -116,7 +116,7 @@ def streaming_influenza_cohort(spark: SparkSession, base_dir: str, state_dir: st
     immunizations) so that the earliest dose survives a retraction, which a
     running minimum could not.
     """
-    folder = state_dir or f"{work_dir(spark)}/stream_flu_cohort"
+    folder = state_dir or job_dir(spark, "stream_flu_cohort", base_dir)
     facts = fact_lines(landing_stream(spark, base_dir, "Immunization", max_files_per_trigger), "Immunization")
     doc = "doc"
     texts = facts.select(

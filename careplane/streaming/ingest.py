@@ -19,7 +19,7 @@ from careplane.functions import json as J
 from careplane.operators.latest import latest_per_key
 from careplane.plans.lines import classify
 from careplane.plans.load import kept_lines
-from careplane.session import work_dir
+from careplane.session import job_dir
 from careplane.sources.landing import LANDING_TABLES, RESOURCE_TYPES
 from careplane.streaming.upserts import keyed_changes
 
@@ -98,6 +98,6 @@ def raw_state(spark: SparkSession, state_dir: str) -> DataFrame:
 def streaming_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the landed lines as a stream; return (resource_type, id, line_id, exported_at)."""
-    folder = state_dir or f"{work_dir(spark)}/stream_raw"
+    folder = state_dir or job_dir(spark, "stream_raw", base_dir)
     run_raw_ingest(spark, base_dir, folder, max_files_per_trigger)
     return raw_state(spark, folder).select("resource_type", "id", "line_id", "exported_at")

@@ -45,24 +45,33 @@ def keyed_changes(lines: DataFrame, payload: Sequence[StructField], emit_retract
             return value.item()
         return value
 
+    columns = [f.name for f in output.fields]
+
     def change(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.sort_values(["exported_us", "line_id"]).iloc[-1]
+        # A key usually has one line per batch, so scan rows instead of sorting frames.
+        best_order, best_values = None, None
+        for frame in batches:
+            exported = frame["exported_us"].to_numpy()
+            line_ids = frame["line_id"].to_numpy()
+            for i in range(len(frame)):
+                order = (int(exported[i]), int(line_ids[i]))
+                if best_order is None or order > best_order:
+                    best_order = order
+                    best_values = [plain(frame[name].iat[i]) for name in names]
+        if best_order is None:
+            return
+        old = None
         if state.exists:
             stored = state.get
-            if (int(best["exported_us"]), int(best["line_id"])) <= (int(stored[0]), int(stored[1])):
+            if best_order <= (int(stored[0]), int(stored[1])):
                 return
-            old = {name: stored[2 + i] for i, name in enumerate(names)}
-        else:
-            old = None
-        state.update(tuple([int(best["exported_us"]), int(best["line_id"])] + [plain(best[n]) for n in names]))
-        out = []
+            old = list(stored[2:])
+        state.update(tuple(list(best_order) + best_values))
+        rows = []
         if old is not None and emit_retractions:
-            out.append({"resource_type": key[0], "id": key[1], "op": -1, "line_id": int(best["line_id"]),
-                        "exported_us": int(best["exported_us"]), **old})
-        out.append({"resource_type": key[0], "id": key[1], "op": 1, "line_id": int(best["line_id"]),
-                    "exported_us": int(best["exported_us"]), **{n: best[n] for n in names}})
-        yield pd.DataFrame(out, columns=[f.name for f in output.fields])
+            rows.append([key[0], key[1], -1, best_order[1], best_order[0]] + old)
+        rows.append([key[0], key[1], 1, best_order[1], best_order[0]] + best_values)
+        yield pd.DataFrame({column: [row[i] for row in rows] for i, column in enumerate(columns)})
 
     prepared = lines.select(*KEY_FIELDS, F.unix_micros("exported_at").alias("exported_us"), "line_id", *names)
     return prepared.groupBy(*KEY_FIELDS).applyInPandasWithState(

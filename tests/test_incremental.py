@@ -95,3 +95,11 @@ def test_merge_in_batches_with_a_repeat_equals_full_load(spark, tmp_path):
     apply_exports(spark, base, state, exports[: len(exports) // 3])
     final = apply_exports(spark, base, state)
     assert _rows(final, "resource_type", "id", "line_id", "exported_at") == _full_load(spark, base)
+
+
+def test_default_state_is_kept_per_landing_folder(spark):
+    from careplane.plans.merge import incremental_export_merge
+    for name in ("sf0.001", "odd", "sf0.001"):
+        base = data_dir(name)
+        merged = _rows(incremental_export_merge(spark, base), "resource_type", "id", "line_id", "exported_at")
+        assert merged == _full_load(spark, base), name
