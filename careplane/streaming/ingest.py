@@ -1,10 +1,12 @@
 """Stream landed lines into raw tables with upsert semantics, surviving restarts.
 
 Two streaming queries share the landing stream: one appends invalid lines to a
-quarantine folder (file sink, exactly once), the other keeps per-resource state
-and appends each batch's upserts to an upsert log. The raw table is the log
-read with "latest per id wins", so it equals a full load whatever the batch
-sizes, and a replayed batch rewrites the same log folder.
+quarantine folder (file sink, exactly once), the other appends each batch's
+upserts to an upsert log: per (resource_type, id) the batch's latest line, found
+with the same map-side ``max_by`` aggregate as the batch load. The raw table is
+the log read with "latest per id wins", so it equals a full load whatever the
+batch sizes. No per-key state is needed: a replayed batch writes the same
+upserts again, which the read collapses, and source progress is checkpointed.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from careplane.functions import json as J
 from careplane.operators.latest import latest_per_key
@@ -21,7 +22,6 @@ from careplane.plans.lines import classify
 from careplane.plans.load import kept_lines
 from careplane.session import job_dir
 from careplane.sources.landing import LANDING_TABLES, RESOURCE_TYPES
-from careplane.streaming.upserts import keyed_changes
 
 LANDING_SCHEMA = ("line_id bigint, export_id string, file_name string, line_no int, "
                   "exported_at timestamp, line string")
@@ -70,18 +70,20 @@ def run_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str,
         .option("checkpointLocation", f"{state_dir}/checkpoints/quarantine") \
         .option("path", f"{state_dir}/quarantine").trigger(availableNow=True).start()
 
-    payload = [StructField("patient_reference", StringType()), StructField("resource", StringType())]
-    changes = keyed_changes(upsert_candidates(lines), payload, emit_retractions=False)
+    candidates = upsert_candidates(lines).select(
+        "resource_type", "id", "line_id", F.unix_micros("exported_at").alias("exported_us"),
+        "patient_reference", "resource")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         # Each attempt writes a folder of its own; a replayed batch adds the same
         # upserts again, which the latest-per-id read collapses.
-        batch.where(F.col("op") == 1).drop("op").write.mode("errorifexists") \
+        latest = latest_per_key(batch, ["resource_type", "id"], ["exported_us", "line_id"])
+        latest.write.mode("errorifexists") \
             .parquet(f"{state_dir}/upserts/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
-    upserts = changes.writeStream.foreachBatch(append_batch) \
+    upserts = candidates.writeStream.foreachBatch(append_batch) \
         .option("checkpointLocation", f"{state_dir}/checkpoints/upserts") \
-        .outputMode("update").trigger(availableNow=True).start()
+        .trigger(availableNow=True).start()
     quarantine.awaitTermination()
     upserts.awaitTermination()
 

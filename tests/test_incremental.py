@@ -79,10 +79,13 @@ def _full_load(spark, base):
     return _rows(result, "resource_type", "id", "line_id", "exported_at")
 
 
-def test_stream_raw_ingest_equals_full_load(spark, split_landing, tmp_path):
-    streamed = _rows(ingest.streaming_raw_ingest(spark, split_landing, str(tmp_path / "raw"), 1),
-                     "resource_type", "id", "line_id", "exported_at")
-    assert streamed == _full_load(spark, data_dir("sf0.001"))
+def test_stream_raw_ingest_equals_full_load_and_survives_restart(spark, split_landing, tmp_path):
+    state = str(tmp_path / "raw")
+    full = _full_load(spark, data_dir("sf0.001"))
+    for _ in range(2):
+        streamed = _rows(ingest.streaming_raw_ingest(spark, split_landing, state, 1),
+                         "resource_type", "id", "line_id", "exported_at")
+        assert streamed == full
 
 
 def test_merge_in_batches_with_a_repeat_equals_full_load(spark, tmp_path):
