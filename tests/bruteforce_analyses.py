@@ -584,3 +584,18 @@ def value_outliers(base, threshold=4.0, min_rows=10):
             if abs((value - mean) / std) > threshold:
                 out[oid] = (pid, code, unit, value)
     return out
+
+
+def series_gaps(base):
+    groups = defaultdict(list)
+    for r in bf.stg_immunization(base).values():
+        if r["cvx_code"] is not None and r["occurrence_at"] is not None and _pid(r) != "":
+            groups[(_pid(r), r["cvx_code"])].append(r)
+    out = {}
+    for (pid, code), rows in groups.items():
+        rows.sort(key=lambda r: (r["occurrence_at"], r["immunization_id"]))
+        for i, r in enumerate(rows):
+            prev = rows[i - 1]["occurrence_at"] if i else None
+            days = math.floor((r["occurrence_at"] - prev).total_seconds() / 86400) if prev else None
+            out[r["immunization_id"]] = (pid, code, i + 1, r["occurrence_at"], prev, days)
+    return out

@@ -337,3 +337,9 @@ def test_observation_value_outliers(spark, base):
     got = keyed(observations.observation_value_outliers(spark, base), ["observation_id"],
                 ["patient_id", "code", "unit", "value"])
     assert got == ba.value_outliers(base)
+
+
+def test_vaccine_series_gaps(spark, base):
+    got = keyed(vaccines.vaccine_series_gaps(spark, base), ["immunization_id"],
+                ["patient_id", "cvx_code", "dose_no", "occurrence_at", "previous_at", "days_since_previous"])
+    assert got == ba.series_gaps(base)
