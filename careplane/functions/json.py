@@ -17,8 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON's insignificant white space plus form feed and vertical tab.
-WHITESPACE = " \t\n\r\f\u000b"
+# White space removed around a line: every Unicode white-space character (JSON's
+# own space, tab, LF and CR, plus form feed, vertical tab, separators and the
+# other space characters).
+WHITESPACE = ("\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 STATUS_BLANK = "blank"
 STATUS_INVALID = "invalid"

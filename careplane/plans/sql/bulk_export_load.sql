@@ -10,8 +10,8 @@ SELECT 'Patient' AS resource_type, count(*) AS lines,
            count(DISTINCT CASE WHEN json_type(doc) = 'OBJECT' AND ok_id AND coalesce(true, false)
                                THEN json_extract_string(doc, '$.id') END) AS loaded
     FROM (SELECT t, doc, coalesce(json_type(doc, '$.id') = 'VARCHAR' AND json_extract_string(doc, '$.id') <> '', false) AS ok_id
-          FROM (SELECT trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t, CASE WHEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> '' AND json_valid(trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
-                                                  THEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS doc FROM patient_ndjson))
+          FROM (SELECT trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t, CASE WHEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) <> '' AND json_valid(trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))
+                                                  THEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) END AS doc FROM patient_ndjson))
 UNION ALL
 SELECT 'Immunization' AS resource_type, count(*) AS lines,
            count(*) FILTER (WHERE t = '') AS blank_lines,
@@ -24,8 +24,8 @@ SELECT 'Immunization' AS resource_type, count(*) AS lines,
            count(DISTINCT CASE WHEN json_type(doc) = 'OBJECT' AND ok_id AND coalesce(json_type(doc, '$.patient.reference') = 'VARCHAR', false)
                                THEN json_extract_string(doc, '$.id') END) AS loaded
     FROM (SELECT t, doc, coalesce(json_type(doc, '$.id') = 'VARCHAR' AND json_extract_string(doc, '$.id') <> '', false) AS ok_id
-          FROM (SELECT trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t, CASE WHEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> '' AND json_valid(trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
-                                                  THEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS doc FROM immunization_ndjson))
+          FROM (SELECT trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t, CASE WHEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) <> '' AND json_valid(trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))
+                                                  THEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) END AS doc FROM immunization_ndjson))
 UNION ALL
 SELECT 'Observation' AS resource_type, count(*) AS lines,
            count(*) FILTER (WHERE t = '') AS blank_lines,
@@ -38,8 +38,8 @@ SELECT 'Observation' AS resource_type, count(*) AS lines,
            count(DISTINCT CASE WHEN json_type(doc) = 'OBJECT' AND ok_id AND coalesce(json_type(doc, '$.subject.reference') = 'VARCHAR', false)
                                THEN json_extract_string(doc, '$.id') END) AS loaded
     FROM (SELECT t, doc, coalesce(json_type(doc, '$.id') = 'VARCHAR' AND json_extract_string(doc, '$.id') <> '', false) AS ok_id
-          FROM (SELECT trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t, CASE WHEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> '' AND json_valid(trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
-                                                  THEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS doc FROM observation_ndjson))
+          FROM (SELECT trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t, CASE WHEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) <> '' AND json_valid(trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))
+                                                  THEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) END AS doc FROM observation_ndjson))
 UNION ALL
 SELECT 'DiagnosticReport' AS resource_type, count(*) AS lines,
            count(*) FILTER (WHERE t = '') AS blank_lines,
@@ -52,5 +52,5 @@ SELECT 'DiagnosticReport' AS resource_type, count(*) AS lines,
            count(DISTINCT CASE WHEN json_type(doc) = 'OBJECT' AND ok_id AND coalesce(json_type(doc, '$.subject.reference') = 'VARCHAR', false)
                                THEN json_extract_string(doc, '$.id') END) AS loaded
     FROM (SELECT t, doc, coalesce(json_type(doc, '$.id') = 'VARCHAR' AND json_extract_string(doc, '$.id') <> '', false) AS ok_id
-          FROM (SELECT trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t, CASE WHEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> '' AND json_valid(trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
-                                                  THEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS doc FROM report_ndjson))
+          FROM (SELECT trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t, CASE WHEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) <> '' AND json_valid(trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))
+                                                  THEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) END AS doc FROM report_ndjson))

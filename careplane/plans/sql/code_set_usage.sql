@@ -2,7 +2,7 @@
 WITH imm_objects AS (
     SELECT line_id, exported_at, doc FROM (
         SELECT line_id, exported_at,
-               CASE WHEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> '' AND json_valid(trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) THEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS doc
+               CASE WHEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) <> '' AND json_valid(trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) THEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) END AS doc
         FROM immunization_ndjson)
     WHERE json_type(doc) = 'OBJECT'
 ), imm_current AS (
@@ -16,7 +16,7 @@ WITH imm_objects AS (
 ), obs_objects AS (
     SELECT line_id, exported_at, doc FROM (
         SELECT line_id, exported_at,
-               CASE WHEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> '' AND json_valid(trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) THEN trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS doc
+               CASE WHEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) <> '' AND json_valid(trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) THEN trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) END AS doc
         FROM observation_ndjson)
     WHERE json_type(doc) = 'OBJECT'
 ), obs_current AS (

@@ -1,6 +1,6 @@
 -- Per loaded patient: demographics with zero-filled immunization and vital-sign counts.
 WITH trimmed AS (
-    SELECT line_id, exported_at, trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t FROM immunization_ndjson
+    SELECT line_id, exported_at, trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t FROM immunization_ndjson
 ), parsed AS (
     SELECT line_id, exported_at, t, CASE WHEN t <> '' AND json_valid(t) THEN t END AS doc FROM trimmed
 ), kept AS (
@@ -15,7 +15,7 @@ WITH trimmed AS (
     WHERE rn = 1
 ),
 o_trimmed AS (
-    SELECT line_id, exported_at, trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t FROM observation_ndjson
+    SELECT line_id, exported_at, trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t FROM observation_ndjson
 ), o_parsed AS (
     SELECT line_id, exported_at, t, CASE WHEN t <> '' AND json_valid(t) THEN t END AS doc FROM o_trimmed
 ), o_kept AS (
@@ -30,7 +30,7 @@ o_trimmed AS (
     WHERE rn = 1
 ),
 p_trimmed AS (
-    SELECT line_id, exported_at, trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t FROM patient_ndjson
+    SELECT line_id, exported_at, trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t FROM patient_ndjson
 ), p_parsed AS (
     SELECT line_id, exported_at, t, CASE WHEN t <> '' AND json_valid(t) THEN t END AS doc FROM p_trimmed
 ), p_kept AS (

@@ -1,6 +1,6 @@
 -- Per patient, the newest report on a UTC day with one of their lipid labs; ties by smallest id.
 WITH o_trimmed AS (
-    SELECT line_id, exported_at, trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t FROM observation_ndjson
+    SELECT line_id, exported_at, trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t FROM observation_ndjson
 ), o_parsed AS (
     SELECT line_id, exported_at, t, CASE WHEN t <> '' AND json_valid(t) THEN t END AS doc FROM o_trimmed
 ), o_kept AS (
@@ -15,7 +15,7 @@ WITH o_trimmed AS (
     WHERE rn = 1
 ),
 r_trimmed AS (
-    SELECT line_id, exported_at, trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t FROM report_ndjson
+    SELECT line_id, exported_at, trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t FROM report_ndjson
 ), r_parsed AS (
     SELECT line_id, exported_at, t, CASE WHEN t <> '' AND json_valid(t) THEN t END AS doc FROM r_trimmed
 ), r_kept AS (

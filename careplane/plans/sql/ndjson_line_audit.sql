@@ -6,7 +6,7 @@ WITH landed AS (
     UNION ALL SELECT 'DiagnosticReport', * FROM report_ndjson
 ), trimmed AS (
     SELECT resource_type, line_id, export_id, file_name, line_no,
-           trim(line, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t
+           trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS t
     FROM landed
 ), parsed AS (
     SELECT *, CASE WHEN t <> '' AND json_valid(t) THEN t END AS doc FROM trimmed

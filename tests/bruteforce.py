@@ -20,7 +20,6 @@ TABLES = {"Patient": "patient_ndjson", "Immunization": "immunization_ndjson",
 SUBJECT = {"Immunization": "patient", "Observation": "subject", "DiagnosticReport": "subject"}
 LIPID = ("2093-3", "2089-1", "2571-8")
 UTC = dt.timezone.utc
-WS = " \t\n\r\f\v"
 
 
 def read_rows(base: str, table: str) -> list[dict]:
@@ -28,7 +27,7 @@ def read_rows(base: str, table: str) -> list[dict]:
 
 
 def classify(line: str):
-    text = line.strip(WS)
+    text = line.strip()
     if text == "":
         return "blank", text, None
     try:

@@ -27,12 +27,13 @@ def test_line_classification_edge_cases(spark):
         ('{"x":1}', "no_id"), ('{"id":null}', "no_id"), ('{"id":""}', "no_id"), ('{"id":5}', "no_id"),
         ('{"resourceType":"OperationOutcome","issue":[]}', "no_id"),
         ('  {"id":"a"}  ', "ok"), ('{"id":"a","id":"b"}', "ok"), ('{"id":" "}', "ok"),
+        ('\u00a0{"id":"c"}\u3000', "ok"), ("\u2028\u00a0", "blank"),
     ]
     df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(cases)], "line_id bigint, line string")
     got = {r.line_id: (r.status, r.doc_id) for r in classify(df).collect()}
     for i, (line, status) in enumerate(cases):
         assert got[i][0] == status, line
-    assert got[17][1] == "a" and got[18][1] == "b" and got[19][1] == " "
+    assert got[17][1] == "a" and got[18][1] == "b" and got[19][1] == " " and got[20][1] == "c"
 
 
 def test_iso_instants_read_offsets_partials_and_leap_seconds(spark):
