@@ -26,19 +26,24 @@ from careplane.plans.staging import staged, with_patient_id
 # ---------------------------------------------------------------- immunization stats
 
 def immunization_stats(stg_immunization: DataFrame, k: int = 5,
-                       codes: Sequence[str] = INFLUENZA_CODES, term: str = INFLUENZA_TERM) -> DataFrame:
+                       codes: Sequence[str] = INFLUENZA_CODES, term: str = INFLUENZA_TERM,
+                       fallback_label: str | None = None) -> DataFrame:
     """One row: patients_with_influenza_vaccine, top_5_vaccines (NULL when there are none).
 
     Both measures come out of one final aggregate over a union of the distinct
     influenza patients and the top-k vaccine groups, so the result is always
-    exactly one row and no join is needed.
+    exactly one row and no join is needed. Vaccines without display and code
+    form a NULL-named group, or one named ``fallback_label`` when given.
     """
     imm = with_patient_id(stg_immunization)
     flu_patients = imm.where(is_influenza(F.col("vaccine_display"), F.col("cvx_code"), codes, term)) \
         .select("patient_id").distinct() \
         .select(F.lit(True).alias("is_patient"), F.lit(None).cast("string").alias("vaccine_name"),
                 F.lit(None).cast("bigint").alias("administrations"))
-    groups = imm.groupBy(vaccine_name(F.col("vaccine_display"), F.col("cvx_code")).alias("vaccine_name")) \
+    name = vaccine_name(F.col("vaccine_display"), F.col("cvx_code"))
+    if fallback_label is not None:
+        name = F.coalesce(name, F.lit(fallback_label))
+    groups = imm.groupBy(name.alias("vaccine_name")) \
         .agg(F.count(F.lit(1)).alias("administrations"))
     top = groups.orderBy(F.col("administrations").desc(), F.col("vaccine_name").asc_nulls_last()) \
         .limit(k).select(F.lit(False).alias("is_patient"), "vaccine_name", "administrations")
@@ -82,9 +87,22 @@ def vital_sign_counts(stg_observation: DataFrame, category: str = VITAL_SIGNS_CA
     return count_per(vitals, "patient_id", "vital_signs")
 
 
-def vital_signs_per_patient(stg_observation: DataFrame, category: str = VITAL_SIGNS_CATEGORY) -> DataFrame:
-    """One row: avg_vital_signs_per_patient, exact mean rounded half up; NULL without vital signs."""
+def vital_signs_per_patient(stg_observation: DataFrame, category: str = VITAL_SIGNS_CATEGORY,
+                            roster: DataFrame | None = None) -> DataFrame:
+    """One row: avg_vital_signs_per_patient, exact mean rounded half up; NULL without vital signs.
+
+    By default the mean runs over the patient ids that have vital signs. With a
+    ``roster`` (a frame of ``patient_id``), it runs over the roster instead:
+    roster patients without vital signs count as zero, ids outside it are
+    ignored, and an empty roster gives 0.
+    """
     counts = vital_sign_counts(stg_observation, category)
+    if roster is not None:
+        per_patient = roster.select("patient_id").distinct().join(counts, "patient_id", "left")
+        totals = per_patient.agg(F.coalesce(F.sum("vital_signs"), F.lit(0)).alias("s"),
+                                 F.count(F.lit(1)).alias("n"))
+        return totals.select(F.coalesce(rounded_mean(F.col("s"), F.col("n")), F.lit(0).cast("decimal(10,2)"))
+                             .alias("avg_vital_signs_per_patient"))
     totals = counts.agg(F.sum("vital_signs").alias("s"), F.count(F.lit(1)).alias("n"))
     return totals.select(rounded_mean(F.col("s"), F.col("n")).alias("avg_vital_signs_per_patient"))
 

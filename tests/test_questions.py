@@ -78,3 +78,26 @@ def test_same_day_pairs_group_to_reports(spark, base):
         per_report[r.diagnostic_report_id] = per_report.get(r.diagnostic_report_id, 0) + 1
     got = {r.diagnostic_report_id: r.labs for r in observations.reports_on_lipid_lab_days(spark, base).collect()}
     assert got == per_report
+
+
+def test_vital_mean_over_a_roster(spark, base):
+    from careplane.plans import staging
+    obs = staging.stg_observation(spark, base)
+    roster = staging.stg_patient(spark, base).select("patient_id")
+    got = marts.vital_signs_per_patient(obs, roster=roster).first()[0]
+    profile = bf.mart_patient_profile(base)
+    total = sum(v[-1] for v in profile.values())
+    assert got == (bf.round_half_up(total, len(profile)) if profile else 0)
+
+
+def test_fallback_label_names_uncoded_vaccines(spark, base):
+    from collections import Counter
+
+    from careplane.plans import staging
+    stats = marts.immunization_stats(staging.stg_immunization(spark, base), fallback_label="Unknown").first()
+    names = Counter()
+    for r in bf.stg_immunization(base).values():
+        display, code = r["vaccine_display"], r["cvx_code"]
+        names[display if display is not None else code if code is not None else "Unknown"] += 1
+    want = sorted(names.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    assert [(v.vaccine_name, v.administrations) for v in stats.top_5_vaccines] == want
