@@ -21,6 +21,7 @@ from careplane.operators.latest import latest_per_key
 from careplane.plans.lines import classify
 from careplane.plans.load import kept_lines
 from careplane.session import job_dir
+from careplane.sources.sinks import current_version, publish, read_published
 from careplane.sources.landing import LANDING_TABLES, RESOURCE_TYPES
 
 LANDING_SCHEMA = ("line_id bigint, export_id string, file_name string, line_no int, "
@@ -88,10 +89,41 @@ def run_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str,
     upserts.awaitTermination()
 
 
+UPSERT_COLUMNS = ("resource_type", "id", "line_id", "exported_us", "patient_reference", "resource")
+
+
+def _current_upserts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Latest upsert per (resource_type, id): the last compaction plus the batches after it.
+
+    Batch folders are partitions (``batch=<id>``), so batches already folded
+    into the compaction are pruned from the scan rather than read again.
+    """
+    compacted_dir = f"{state_dir}/compacted"
+    version = current_version(spark, compacted_dir)
+    log = spark.read.parquet(f"{state_dir}/upserts")
+    if version is not None:
+        covered = int(version.split("-")[0][1:])
+        log = log.where(F.col("batch") > covered)
+        log = read_published(spark, compacted_dir).select(*UPSERT_COLUMNS).unionByName(
+            log.select(*UPSERT_COLUMNS))
+    return latest_per_key(log.select(*UPSERT_COLUMNS), ["resource_type", "id"], ["exported_us", "line_id"])
+
+
+def compact_upserts(spark: SparkSession, state_dir: str) -> None:
+    """Fold the upsert log into one published table covering every batch so far.
+
+    Later reads scan this table and the batches after it only. Old batch
+    folders are left in place; they are simply no longer read.
+    """
+    batches = spark.read.parquet(f"{state_dir}/upserts").agg(F.max("batch").alias("b")).first()["b"]
+    if batches is None:
+        return
+    publish(_current_upserts(spark, state_dir), f"{state_dir}/compacted", prefix=f"b{int(batches):012d}")
+
+
 def raw_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current version of every ingested resource: latest upsert per (resource_type, id)."""
-    log = spark.read.parquet(f"{state_dir}/upserts").drop("batch", "attempt")
-    current = latest_per_key(log, ["resource_type", "id"], ["exported_us", "line_id"])
+    current = _current_upserts(spark, state_dir)
     return current.select("resource_type", "id", "line_id",
                           F.timestamp_micros("exported_us").alias("exported_at"),
                           "patient_reference", "resource")

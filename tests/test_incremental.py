@@ -106,3 +106,15 @@ def test_default_state_is_kept_per_landing_folder(spark):
         base = data_dir(name)
         merged = _rows(incremental_export_merge(spark, base), "resource_type", "id", "line_id", "exported_at")
         assert merged == _full_load(spark, base), name
+
+
+def test_stream_raw_ingest_after_compaction(spark, split_landing, tmp_path):
+    state = str(tmp_path / "raw_compacted")
+    full = _full_load(spark, data_dir("sf0.001"))
+    ingest.streaming_raw_ingest(spark, split_landing, state, 1)
+    ingest.compact_upserts(spark, state)
+    again = _rows(ingest.streaming_raw_ingest(spark, split_landing, state, 1),
+                  "resource_type", "id", "line_id", "exported_at")
+    assert again == full
+    ingest.compact_upserts(spark, state)
+    assert _rows(ingest.raw_state(spark, state), "resource_type", "id", "line_id", "exported_at") == full
