@@ -9,7 +9,7 @@ import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careplane.llm.texts import per_text, read_corpus_table
+from careplane.llm.texts import per_text, plain_words, read_corpus_table
 
 #: Phrases that any licence scan reports, and their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -42,8 +42,6 @@ FAMILIES = {"cc-by-nc": "cc-by-nc", "cc-by-nd": "cc-by-nd", "cc-by-sa": "cc-by-s
             "bsd": "bsd", "mpl": "mpl"}
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
-_NOT_IN_WORDS = bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80))
-_WORDS = bytes(32 if b in _NOT_IN_WORDS and not 65 <= b <= 90 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
 _PART = re.compile(r"[()]|[a-z0-9.+:-]+", re.IGNORECASE)
 
@@ -113,7 +111,7 @@ def _phrases() -> ahocorasick.Automaton:
 
 def scan(text: str) -> tuple:
     """Number of words and of base phrases, first and last start word, base labels, labels, score."""
-    words = text.encode().translate(_WORDS).split()
+    words = plain_words(text)
     joined = f" {b' '.join(words).decode('utf-8', 'replace')} "
     labels, base, scores, tagged = set(), set(), [], False
     places, at, before = [], 0, 0

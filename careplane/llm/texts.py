@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careplane.session import work_dir
+
 #: Characters of text handed to a function at once; one longer text goes alone.
 BATCH_CHARS = 4_000_000
 
@@ -18,11 +21,30 @@ def read_corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The rows of `frame`, written once to a new folder that all executors share.
+
+    Later steps read them there, also after an executor is lost.
+    """
+    path = f"{work_dir(frame.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document, from the checksum of its id as text; a missing id is fold 0's."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)), F.lit(0)).cast("int")
 
 
+#: Maps A-Z to a-z and every other ASCII character except a-z and 0-9 to a space.
+_PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def plain_words(text: str) -> list[bytes]:
+    """Words of letters, digits and characters beyond ASCII, in lower case."""
+    return text.encode().translate(_PLAIN).split()
+
+
 def _slices(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
     start = size = 0
     for row, length in enumerate(pc.binary_length(batch.column(text_at)).to_pylist()):
