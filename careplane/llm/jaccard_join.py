@@ -120,11 +120,16 @@ def _whole_sets(docs: DataFrame, classes: DataFrame, text: str) -> DataFrame:
 
 
 def _signatures(sets: DataFrame) -> DataFrame:
-    """Columns signature, class, size: rare tokens of the prefix, and combinations of frequent ones."""
+    """Columns signature, class, size, own (tokens that no other class has).
+
+    Signatures are the rare tokens of the prefix and combinations of frequent tokens.
+    """
     shared = (_shared_tokens(sets.select("class", "size", F.explode("tokens").alias("token")))
               .groupBy("class", "size").agg(F.sort_array(F.collect_list(F.struct("classes", "token"))).alias("shared")))
     # Tokens that no other class has come first in the order, but are not in the list.
     alone = F.col("size") - F.size("shared")
+    # A similar set lacks a quarter of the tokens at most, so one with more tokens of its own has none.
+    shared = shared.filter(alone <= F.floor(F.col("size") / 4))
     rare = F.filter(F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.floor(F.col("size") / 4) + 1 - alone).cast("int")),
                     lambda t: t["classes"] <= RARE)
     frequent = F.filter("shared", lambda t: t["classes"] > RARE)
@@ -133,7 +138,7 @@ def _signatures(sets: DataFrame) -> DataFrame:
     combined = F.transform(F.arrays_zip(F.slice("frequent", F.lit(1), pairs).alias("a"), F.slice("frequent", F.lit(2), pairs).alias("b")),
                            lambda t: F.xxhash64(t["a"]["token"], t["b"]["token"]))
     return (shared.withColumn("frequent", frequent)
-            .select("class", "size", F.explode(F.concat(F.transform(rare, lambda t: t["token"]), combined)).alias("signature")))
+            .select("class", "size", alone.alias("own"), F.explode(F.concat(F.transform(rare, lambda t: t["token"]), combined)).alias("signature")))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -147,7 +152,9 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all classes that any links connect."""
     signatures = stored(_signatures(sets), "signatures")
-    near = "4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)"
+    # Own tokens are in the union only, so they bound what two sets can have in common.
+    near = ("4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b) and "
+            "3 * (own_a + own_b) <= least(size_a - own_a, size_b - own_b)")
     links = None
     for turn in range(STAR_ROUNDS + 1):
         members = signatures.withColumn("root", F.col("class"))
@@ -156,11 +163,11 @@ def _links(sets: DataFrame) -> DataFrame:
                        .select(*signatures.columns, F.coalesce("root", "class").alias("root")))
             open_ones = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
             members = stored(members.join(open_ones.select("signature"), "signature", "left_semi"), "open")
-        b = members.select("signature", F.col("class").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
-        a = members.select("signature", F.col("class").alias("a"), F.col("size").alias("size_a"), F.col("root").alias("root_a"))
+        b = members.select("signature", F.col("class").alias("b"), F.col("size").alias("size_b"), F.col("own").alias("own_b"), F.col("root").alias("root_b"))
+        a = members.select("signature", F.col("class").alias("a"), F.col("size").alias("size_a"), F.col("own").alias("own_a"), F.col("root").alias("root_a"))
         if turn < STAR_ROUNDS:
             # Another class of each signature in every turn.
-            a = (a.groupBy("signature").agg(F.min_by(F.struct("a", "size_a", "root_a"), F.xxhash64("a", F.lit(turn))).alias("s"))
+            a = (a.groupBy("signature").agg(F.min_by(F.struct("a", "size_a", "own_a", "root_a"), F.xxhash64("a", F.lit(turn))).alias("s"))
                  .select("signature", "s.*"))
             pairs = a.join(b, "signature").filter("root_a <> root_b").filter(near)
         else:
