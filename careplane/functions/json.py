@@ -113,3 +113,8 @@ def array_length(doc: Column | str, path: str) -> Column:
     if isinstance(doc, str):
         return F.expr(f"array_size(try_variant_get({_name(doc)}, {_path(path)}, 'array<variant>'))")
     return F.array_size(F.try_variant_get(doc, path, "array<variant>"))
+
+
+def parsed(text: str) -> Column:
+    """The JSON value in a text column as a Variant, whatever the length of its strings."""
+    return F.from_json(F.col(text), "variant", {"maxStringLen": str(2**31 - 1)})

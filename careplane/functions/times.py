@@ -16,6 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+DATE_PATTERN = "^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?$"
+TIME_PATTERN = ("^[0-9]{4}(-[0-9]{2}(-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+                "(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?$")
 
 
 def _normalised(text: Column) -> Column:
@@ -60,7 +63,7 @@ def _iso_instant_sql(name: str, what: str) -> str:
     extra = f"CASE WHEN {leap} THEN INTERVAL 1 SECOND ELSE INTERVAL 0 SECOND END"
     message = f"concat('not a valid ISO-8601 {what}: ', {t})"
     failure = f"CAST(CASE WHEN {t} IS NOT NULL THEN raise_error({message}) END AS TIMESTAMP)"
-    return f"coalesce(try_to_timestamp({normalised}) + {extra}, {failure})"
+    return f"coalesce(CASE WHEN {t} RLIKE '{TIME_PATTERN}' THEN try_to_timestamp({normalised}) + {extra} END, {failure})"
 
 
 def iso_instant(text: Column | str, what: str = "time") -> Column:
@@ -72,7 +75,7 @@ def iso_instant(text: Column | str, what: str = "time") -> Column:
     if isinstance(text, str):
         return F.expr(_iso_instant_sql(text, what))
     extra = F.when(is_leap_second(text), F.expr("INTERVAL 1 SECOND")).otherwise(F.expr("INTERVAL 0 SECOND"))
-    parsed = F.try_to_timestamp(_normalised(text)) + extra
+    parsed = F.when(text.rlike(TIME_PATTERN), F.try_to_timestamp(_normalised(text)) + extra)
     return F.coalesce(parsed, _fail_unless_null(text, what, "timestamp"))
 
 
@@ -80,7 +83,7 @@ def iso_date(text: Column | str, what: str = "date") -> Column:
     """ISO-8601 date text (possibly partial, padded to the first month/day) to DATE."""
     if isinstance(text, str):
         t = f"`{text}`"
-        return F.expr(f"coalesce(try_to_date(CASE WHEN length({t}) = 4 THEN concat({t}, '-01-01') "
+        return F.expr(f"coalesce(try_to_date(CASE WHEN NOT {t} RLIKE '{DATE_PATTERN}' THEN NULL WHEN length({t}) = 4 THEN concat({t}, '-01-01') "
                       f"WHEN length({t}) = 7 THEN concat({t}, '-01') ELSE {t} END), "
                       f"CAST(CASE WHEN {t} IS NOT NULL THEN raise_error(concat('not a valid ISO-8601 {what}: ', {t})) "
                       f"END AS DATE))")
@@ -88,7 +91,7 @@ def iso_date(text: Column | str, what: str = "date") -> Column:
     padded = (F.when(size == 4, F.concat(text, F.lit("-01-01")))
               .when(size == 7, F.concat(text, F.lit("-01")))
               .otherwise(text))
-    return F.coalesce(F.try_to_date(padded), _fail_unless_null(text, what, "date"))
+    return F.coalesce(F.when(text.rlike(DATE_PATTERN), F.try_to_date(padded)), _fail_unless_null(text, what, "date"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -47,8 +47,8 @@ def time_text_form(text: Column, missing: Column) -> Column:
             .when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.lit("date"))
             .when(text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:60(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"),
                   F.lit("leap_second"))
-            .when(text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)$"), F.lit("utc"))
-            .when(text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}$"), F.lit("offset"))
+            .when(text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|\+00:00)$"), F.lit("utc"))
+            .when(text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?[+-]\d{2}:\d{2}$"), F.lit("offset"))
             .otherwise(F.lit("other")))
 
 

@@ -157,7 +157,7 @@ def patient_facts_direct(patients: DataFrame, immunizations: DataFrame, observat
     chosen = F.broadcast(chosen)
     docs = patients.join(chosen, (patients["id"] == chosen["patient_id"]), "left_semi") \
         .groupBy("id").agg(F.min("text").alias("text"))
-    doc = F.try_parse_json(F.col("text"))
+    doc = J.parsed("text")
     na = F.lit("N/A")
     person = docs.select(
         F.col("id").alias("patient_id"),

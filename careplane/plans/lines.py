@@ -35,7 +35,7 @@ def classify(lines: DataFrame) -> DataFrame:
     staged = staged.withColumn(
         "_single", F.when(~F.col("_blank"), J.is_single_json_value("text")))
     staged = staged.withColumn("_object", F.col("_single") & F.col("text").startswith("{"))
-    staged = staged.withColumn("doc", F.when(F.col("_object"), F.try_parse_json("text")))
+    staged = staged.withColumn("doc", F.when(F.col("_object"), J.parsed("text")))
     id_type = J.variant_type("doc", "$.id")
     id_text = F.try_variant_get(F.col("doc"), "$.id", "string")
     good_id = (id_type == "STRING") & (id_text != "")

@@ -61,7 +61,7 @@ def current_versions(classified: DataFrame, resource_type: str) -> DataFrame:
 def loaded(spark: SparkSession, base_dir: str, resource_type: str) -> DataFrame:
     """Current version of every loaded resource of one type, with its parsed ``doc``."""
     current = current_versions(classify(landed_lines(spark, base_dir, resource_type)), resource_type)
-    return evaluated_once(current.withColumn("doc", F.try_parse_json("resource")))
+    return evaluated_once(current.withColumn("doc", J.parsed("resource")))
 
 
 def raw_table(current: DataFrame, resource_type: str, keep: tuple[str, ...] = ()) -> DataFrame:

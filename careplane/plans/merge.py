@@ -4,8 +4,8 @@ The state keeps, per (resource_type, id), the kept line's landing id and export
 time. A line replaces the stored one only when its (exported_at, line_id) is
 greater, which makes the merge order-free: any batching of the exports, and
 applying an export twice, ends in the same state as a full load. A small log
-of applied exports lets a rerun skip exports it already merged, and invalid
-lines of each batch go to a quarantine folder.
+holds the last applied line of each export and type, so a rerun takes only what
+landed since, and invalid lines of all runs stay in a quarantine table.
 """
 
 from __future__ import annotations
@@ -46,34 +46,28 @@ def apply_exports(spark: SparkSession, base_dir: str, state_dir: str,
                   export_ids: list[str] | None = None) -> DataFrame:
     """Merge the given exports (default: all landed, not yet applied) into the state table.
 
-    Returns the new state. Exports already recorded as applied are skipped, so
-    re-applying an export is a no-op.
+    Returns the new state. Lines up to the last one applied of their export and type are
+    skipped, so re-applying an export is a no-op, and lines of it that land later are merged.
     """
     applied = _read_or_none(spark, f"{state_dir}/{APPLIED}")
-    frames = []
+    candidates = quarantined = reached = None
     for rtype in RESOURCE_TYPES:
         lines = landed_lines(spark, base_dir, rtype)
         if export_ids is not None:
             lines = lines.where(F.col("export_id").isin(list(export_ids)))
         if applied is not None:
-            lines = lines.join(applied.select("export_id"), "export_id", "left_anti")
-        frames.append((rtype, classify(lines)))
-    state = _read_or_none(spark, f"{state_dir}/{STATE}")
-    candidates = None
-    quarantined = None
-    for rtype, classified in frames:
-        batch = candidate_lines(classified, rtype)
-        candidates = batch if candidates is None else candidates.unionByName(batch)
-        bad = quarantine(classified)
-        quarantined = bad if quarantined is None else quarantined.unionByName(bad)
-    new_exports = frames[0][1].select("export_id")
-    for _, classified in frames[1:]:
-        new_exports = new_exports.unionByName(classified.select("export_id"))
-    new_exports = new_exports.distinct()
-    publish(quarantined, f"{state_dir}/{QUARANTINE}")
-    merged = merge_into(state, candidates)
-    publish(merged, f"{state_dir}/{STATE}")
-    log = new_exports if applied is None else applied.select("export_id").unionByName(new_exports).distinct()
+            last = applied.where(F.col("resource_type") == rtype).select("export_id", "last_line_id")
+            lines = lines.join(last, "export_id", "left").where("last_line_id is null or line_id > last_line_id").drop("last_line_id")
+        classified = classify(lines)
+        batch = (candidate_lines(classified, rtype), quarantine(classified),
+                 lines.groupBy("resource_type", "export_id").agg(F.max("line_id").alias("last_line_id")))
+        candidates, quarantined, reached = batch if candidates is None else (
+            old.unionByName(new) for old, new in zip((candidates, quarantined, reached), batch, strict=True))
+    before = _read_or_none(spark, f"{state_dir}/{QUARANTINE}")
+    publish(quarantined if before is None else before.unionByName(quarantined).distinct(), f"{state_dir}/{QUARANTINE}")
+    publish(merge_into(_read_or_none(spark, f"{state_dir}/{STATE}"), candidates), f"{state_dir}/{STATE}")
+    log = reached if applied is None else (applied.unionByName(reached).groupBy("resource_type", "export_id")
+                                           .agg(F.max("last_line_id").alias("last_line_id")))
     publish(log, f"{state_dir}/{APPLIED}")
     return read_published(spark, f"{state_dir}/{STATE}")
 
@@ -81,5 +75,3 @@ def apply_exports(spark: SparkSession, base_dir: str, state_dir: str,
 def incremental_export_merge(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply every landed export not yet merged into the state table; return the state."""
     return apply_exports(spark, base_dir, state_dir or job_dir(spark, "incremental", base_dir))
-
-

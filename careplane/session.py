@@ -45,9 +45,8 @@ def prepare(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder jobs write intermediate and published tables under.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder. Callers that run without a cluster (tests, local
-    runs) set the option themselves before calling a writing job.
+    It is the cluster's ``spark.checkpoint.dir``. Only a single-machine session
+    without one gets a fresh local folder; on a cluster that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:

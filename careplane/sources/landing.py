@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from careplane.session import prepare
+
 # Resource types of a bulk export, in the order jobs report them.
 RESOURCE_TYPES: tuple[str, ...] = ("Patient", "Immunization", "Observation", "DiagnosticReport")
 
@@ -28,6 +30,7 @@ LANDING_COLUMNS = ("line_id", "export_id", "file_name", "line_no", "exported_at"
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One Parquet table of a landing folder."""
+    prepare(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

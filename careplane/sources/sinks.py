@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,23 +51,29 @@ def is_committed(spark: SparkSession, table_dir: str, prefix: str) -> bool:
     return any(name.startswith(f"{prefix}-") for name in committed_versions(spark, table_dir))
 
 
+def _commit_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The commit markers of a table, or None if nothing was ever committed.
+
+    Any other failure to read them is raised: a table that cannot be read is not an empty one.
+    """
+    try:
+        return spark.read.text(f"{table_dir.rstrip('/')}/{COMMITS}/*")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> set[str]:
     """Names of the committed versions of a table (one small marker file each)."""
-    try:
-        rows = spark.read.text(f"{table_dir.rstrip('/')}/{COMMITS}/*").collect()
-    except Exception:  # no commit folder yet
-        return set()
-    return {row["value"] for row in rows}
+    commits = _commit_log(spark, table_dir)
+    return {row["value"] for row in commits.collect()} if commits is not None else set()
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Newest committed version of a published table, or None if none is committed."""
-    commits = f"{table_dir.rstrip('/')}/{COMMITS}"
-    try:
-        row = spark.read.text(f"{commits}/*").agg(F.max("value").alias("v")).first()
-    except Exception:  # no commit folder yet
-        return None
-    return row["v"] if row else None
+    commits = _commit_log(spark, table_dir)
+    return commits.agg(F.max("value").alias("v")).first()["v"] if commits is not None else None
 
 
 def read_published(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -20,7 +20,7 @@ from careplane.functions import json as J
 from careplane.operators.latest import latest_per_key
 from careplane.plans.lines import classify
 from careplane.plans.load import kept_lines
-from careplane.session import job_dir
+from careplane.session import job_dir, prepare
 from careplane.sources.sinks import current_version, publish, read_published
 from careplane.sources.landing import LANDING_TABLES, RESOURCE_TYPES
 
@@ -31,12 +31,12 @@ LANDING_SCHEMA = ("line_id bigint, export_id string, file_name string, line_no i
 def landing_stream(spark: SparkSession, base_dir: str, resource_type: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing table of one resource type as a stream of lines."""
-    # One landing table may be one file or several (<table>*.parquet) landed over time.
-    reader = spark.readStream.schema(LANDING_SCHEMA) \
-        .option("pathGlobFilter", f"{LANDING_TABLES[resource_type]}*.parquet")
+    # One landing table may be one file, a folder, or several (<table>*.parquet) landed over time.
+    prepare(spark)
+    reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir).select(F.lit(resource_type).alias("resource_type"), "*")
+    return reader.parquet(f"{base_dir.rstrip('/')}/{LANDING_TABLES[resource_type]}*.parquet").select(F.lit(resource_type).alias("resource_type"), "*")
 
 
 def _all_types(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -31,9 +31,9 @@ def test_questions_run_without_python(spark, job):
 def test_each_line_is_parsed_once_per_stage(spark):
     # Classification parses every line once; the winning version is parsed once more after de-duplication.
     plan = _optimized(staging.stg_observation(spark, data_dir("sf0.001")))
-    assert plan.count("parseJson") == 2
+    assert plan.count("from_json(") == 2
     plan = _optimized(marts.mart_recent_cholesterol_report(spark, data_dir("sf0.001")))
-    assert plan.count("parseJson") == 4
+    assert plan.count("from_json(") == 4
 
 
 def test_metadata_jobs_do_not_read_documents(spark):
