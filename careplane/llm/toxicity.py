@@ -40,16 +40,15 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, share: float) -> tuple[np.nd
     weights = np.zeros(FEATURES, np.float32)
     if not 0 < toxic.sum() < len(toxic):
         return weights, float(np.log((share + 1e-3) / (1 - share + 1e-3)))
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    column = np.concatenate(texts)
-    inside = np.bincount(column[toxic[row] == 1], minlength=FEATURES)
-    outside = np.bincount(column[toxic[row] == 0], minlength=FEATURES)
+    inside, outside = np.zeros(FEATURES), np.zeros(FEATURES)
+    for features, label in zip(texts, toxic, strict=True):
+        (inside if label else outside)[features] += 1  # a text has each feature once
     ratio = np.log((inside + 1) / (toxic.sum() + 2)) - np.log((outside + 1) / (len(toxic) - toxic.sum() + 2))
     used = np.flatnonzero((inside + outside >= LEAST_TEXTS) & (np.abs(ratio) >= LEAST_RATIO))
     number = np.full(FEATURES, -1)
     number[used] = np.arange(len(used))
-    kept = number[column] >= 0
-    row, column = row[kept], number[column[kept]]
+    numbered = [x[x >= 0] for x in (number[features] for features in texts)]
+    row, column = np.repeat(np.arange(len(texts)), [len(x) for x in numbered]), np.concatenate(numbered)
     value = ratio[used][column]
     # Accelerated gradient descent; the step follows from a bound on the largest curvature.
     size = len(texts)
