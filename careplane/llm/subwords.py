@@ -122,18 +122,29 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> WordEncoder:
-    """Encoder whose words go through the tokenizers library; one for all tasks of a Python worker."""
+    """Encoder whose words go through the tokenizers library; one for all tasks of a Python worker.
+
+    The tokenizer needs at least one special token.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoded.ids, np.int32), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+    specials = special_tokens(json.loads(definition))
+    mark, end = next(iter(specials.items()))
 
-    return WordEncoder(encode_words, special_tokens(json.loads(definition)))
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # The library's fast form returns ids alone, so a special token, which no word holds, ends each word.
+        marked = [mark] * (2 * len(words))
+        marked[::2] = words
+        encoded = tokenizer.encode_batch_fast([marked], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded[0].ids, np.int32)
+        ends = np.flatnonzero(ids == end)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    return WordEncoder(encode_words, specials)
 
 
 def shipped(spark: SparkSession, path: str | None = None):
