@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careplane.functions import json as J
 from careplane.functions.references import reference_form, warehouse_patient_id
-from careplane.plans.load import KEY_COLUMN, loaded
+from careplane.plans.load import KEY_COLUMN, current_fields
 from careplane.plans.staging import staged
 from careplane.sources.landing import RESOURCE_TYPES
 
@@ -30,13 +30,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def statuses(current: DataFrame, resource_type: str) -> DataFrame:
     """Loaded resources of one type per status text (NULL when absent)."""
     return current.groupBy(F.lit(resource_type).alias("resource_type"),
-                           J.vstr("doc", "$.status").alias("status")) \
+                           "status") \
         .agg(F.count(F.lit(1)).alias("rows"))
 
 
 def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded resources per type and status, exposing entered-in-error and not-done records."""
-    return _union([statuses(loaded(spark, base_dir, rtype), rtype) for rtype in RESOURCE_TYPES])
+    return _union([statuses(current_fields(spark, base_dir, rtype, J.vstr("doc", "$.status").alias("status")), rtype)
+                   for rtype in RESOURCE_TYPES])
 
 
 def time_text_form(text: Column, missing: Column) -> Column:
@@ -53,19 +54,21 @@ def time_text_form(text: Column, missing: Column) -> Column:
 
 
 def time_text_profile(current: DataFrame, resource_type: str) -> DataFrame:
-    """Per form of the type's time field: rows and rows with fractional seconds."""
-    path = f"$.{TIME_FIELD[resource_type]}"
-    texts = current.select(J.vstr("doc", path).alias("_text"),
-                           J.is_missing_or_null("doc", path).alias("_missing"))
+    """Per form of the time texts (``_text``, ``_missing``): rows and rows with fractional seconds."""
     fraction = F.coalesce(F.col("_text").rlike(r"T\d{2}:\d{2}:\d{2}\.\d+"), F.lit(False))
-    return texts.groupBy(F.lit(resource_type).alias("resource_type"),
+    return current.groupBy(F.lit(resource_type).alias("resource_type"),
                          time_text_form(F.col("_text"), F.col("_missing")).alias("form")) \
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(fraction).alias("with_fraction"))
 
 
 def timestamp_text_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shapes of the time texts of all loaded resources (missing, partial, leap second, offsets)."""
-    return _union([time_text_profile(loaded(spark, base_dir, rtype), rtype) for rtype in RESOURCE_TYPES])
+    def texts(rtype: str) -> DataFrame:
+        path = f"$.{TIME_FIELD[rtype]}"
+        return current_fields(spark, base_dir, rtype, J.vstr("doc", path).alias("_text"),
+                              J.is_missing_or_null("doc", path).alias("_missing"))
+
+    return _union([time_text_profile(texts(rtype), rtype) for rtype in RESOURCE_TYPES])
 
 
 def reference_forms(current_facts: DataFrame, patient_ids: DataFrame) -> DataFrame:
@@ -91,9 +94,9 @@ def reference_forms(current_facts: DataFrame, patient_ids: DataFrame) -> DataFra
 
 def reference_form_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Patient-reference shapes per fact type and how both id rules treat them."""
-    facts = _union([loaded(spark, base_dir, rtype).select(F.lit(rtype).alias("resource_type"), "patient_reference")
+    facts = _union([current_fields(spark, base_dir, rtype).select(F.lit(rtype).alias("resource_type"), "patient_reference")
                     for rtype in ("Immunization", "Observation", "DiagnosticReport")])
-    patients = loaded(spark, base_dir, "Patient").select(F.col("id").alias("patient_id"))
+    patients = current_fields(spark, base_dir, "Patient").select(F.col("id").alias("patient_id"))
     return reference_forms(facts, patients)
 
 

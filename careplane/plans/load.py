@@ -10,7 +10,7 @@ not a string are dropped and reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careplane.functions import json as J
@@ -64,6 +64,19 @@ def loaded(spark: SparkSession, base_dir: str, resource_type: str) -> DataFrame:
     return evaluated_once(current.withColumn("doc", J.parsed("resource")))
 
 
+def current_fields(spark: SparkSession, base_dir: str, resource_type: str, *fields: Column | str) -> DataFrame:
+    """id, patient_reference and ``fields`` of the current version of every loaded resource.
+
+    Fields are read from the first parse (``doc``) of each line, or are ``resource``, the
+    document's text. Only they are shuffled to find the current version, so analyses of a few
+    short fields never move or sort whole documents.
+    """
+    kept = kept_lines(classify(landed_lines(spark, base_dir, resource_type)), resource_type)
+    rows = kept.withColumnsRenamed({"doc_id": "id", "text": "resource"}).select(
+        "id", "patient_reference", *fields, "exported_at", "line_id")
+    return latest_per_key(rows, ["id"], ["exported_at", "line_id"]).drop("exported_at", "line_id")
+
+
 def raw_table(current: DataFrame, resource_type: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape a frame of current versions (with ``doc``) as the raw table of its type.
 

@@ -155,7 +155,7 @@ def recent_cholesterol_report(stg_observation: DataFrame, stg_diagnostic_report:
 def mart_recent_cholesterol_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recent cholesterol report mart from a landing folder."""
     return recent_cholesterol_report(staged(spark, base_dir, "Observation"),
-                                     staged(spark, base_dir, "DiagnosticReport"))
+                                     staged(spark, base_dir, "DiagnosticReport", keep=("resource",)))
 
 
 # ---------------------------------------------------------------- patient profile

@@ -19,7 +19,8 @@ from careplane.functions.text import normalised_name
 from careplane.functions.times import utc_date
 from careplane.operators.counting import zero_filled
 from careplane.plans.facts import FACT_TYPES, all_facts
-from careplane.plans.load import loaded
+from careplane.plans.lines import classified_lines
+from careplane.plans.load import current_versions
 from careplane.plans.marts import dated_reports, lipid_labs, mart_patient_profile
 from careplane.plans.staging import staged, with_patient_id
 from careplane.sources.landing import code_sets as read_code_sets
@@ -74,17 +75,16 @@ def most_active_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     return most_active(all_facts(spark, base_dir), staged(spark, base_dir, "Patient"))
 
 
-def document_of(current_patients: DataFrame, patient_id: str | None = None) -> DataFrame:
-    """The current document of one patient (exact id match); by default the smallest id."""
-    rows = current_patients.select(F.col("id").alias("patient_id"), "resource", "line_id", "exported_at")
-    if patient_id is not None:
-        return rows.where(F.col("patient_id") == F.lit(patient_id))
-    return rows.orderBy("patient_id").limit(1)
-
-
 def patient_document_lookup(spark: SparkSession, base_dir: str, patient_id: str | None = None) -> DataFrame:
-    """Point lookup of one patient's current document; the smallest id when none is given."""
-    return document_of(loaded(spark, base_dir, "Patient"), patient_id)
+    """Point lookup of one patient's current document (exact id match).
+
+    The smallest id when none is given. Only lines of that id are shuffled.
+    """
+    lines = classified_lines(spark, base_dir, "Patient")
+    if patient_id is None:
+        patient_id = lines.agg(F.min("doc_id")).first()[0]
+    current = current_versions(lines.where(F.col("doc_id") == F.lit(patient_id)), "Patient")
+    return current.select(F.col("id").alias("patient_id"), "resource", "line_id", "exported_at")
 
 
 def influenza_and_lipid(stg_patient: DataFrame, stg_immunization: DataFrame, stg_observation: DataFrame,

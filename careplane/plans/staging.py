@@ -1,137 +1,97 @@
 """Flatten loaded resources into one typed row each (the staging relations).
 
-Each function takes the current versions of one resource type (as returned by
-:func:`careplane.plans.load.loaded`, with the parsed ``doc``) and selects the
-fields the analyses use. Only the first coding and the first category are
-read. Times become UTC instants; bad time texts fail the job.
+Only the first coding and the first category are read. Texts are taken from the
+documents first; the times among them become UTC instants afterwards, on current
+versions alone. A bad time text there fails the job; in a replaced version it does no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careplane.functions import json as J
 from careplane.functions.references import warehouse_patient_id
 from careplane.functions.times import iso_date, iso_instant
 from careplane.plans.lines import evaluated_once
-from careplane.plans.load import FIRST_CATEGORY, FIRST_CODE, loaded
+from careplane.plans.load import FIRST_CATEGORY, FIRST_CODE, KEY_COLUMN, current_fields
+
+# Fields of each staging relation: column name and place in the document.
+FIELDS: dict[str, dict[str, str]] = {
+    "Patient": {
+        "gender": "$.gender",
+        "birth_date": "$.birthDate",
+        "deceased_at": "$.deceasedDateTime",
+        "family_name": "$.name[0].family",
+        "given_name": "$.name[0].given[0]",
+    },
+    "Immunization": {
+        "status": "$.status",
+        "occurrence_at": "$.occurrenceDateTime",
+        "cvx_system": "$.vaccineCode.coding[0].system",
+        "cvx_code": "$.vaccineCode.coding[0].code",
+        "vaccine_display": "$.vaccineCode.coding[0].display",
+    },
+    "Observation": {
+        "category": FIRST_CATEGORY,
+        "code": FIRST_CODE,
+        "status": "$.status",
+        "effective_at": "$.effectiveDateTime",
+    },
+    "DiagnosticReport": {
+        "code": FIRST_CODE,
+        "status": "$.status",
+        "effective_at": "$.effectiveDateTime",
+    },
+}
 
+# How the text of a field becomes its value; all other fields stay text.
+CONVERSIONS = {"birth_date": iso_date, "deceased_at": iso_instant, "occurrence_at": iso_instant,
+               "effective_at": iso_instant}
 
-def _two_step(current: DataFrame, texts: list, typed: list, keep_doc: bool) -> DataFrame:
-    """Extract JSON texts in one projection, convert them in the next.
 
-    Keeping the extraction and the conversion in separate projections stops
-    the conversion expressions from repeating the extraction tree, which keeps
-    generated code small.
-    """
-    extracted = current.select(*texts, *(["doc"] if keep_doc else []))
-    return evaluated_once(extracted.select(*typed, *(["doc"] if keep_doc else [])))
+def field_texts(resource_type: str) -> list[Column]:
+    """The text of every field of a type, read from ``doc``."""
+    return [J.vstr("doc", path).alias(name) for name, path in FIELDS[resource_type].items()]
+
+
+def typed(rows: DataFrame, resource_type: str) -> DataFrame:
+    """The staging relation from rows of id, patient_reference (facts), field texts and any more columns."""
+    fields = FIELDS[resource_type]
+    columns = [F.col("id").alias(KEY_COLUMN[resource_type])]
+    for name in rows.columns:
+        if name in CONVERSIONS and name in fields:
+            columns.append(CONVERSIONS[name](name, fields[name].removeprefix("$.")).alias(name))
+        elif name != "id" and not (name == "patient_reference" and resource_type == "Patient"):
+            columns.append(F.col(name))
+    return evaluated_once(rows.select(*columns))
+
 
+def stage(current: DataFrame, resource_type: str) -> DataFrame:
+    """The staging relation, with ``resource``, of current versions that hold their parsed ``doc``."""
+    reference = [] if resource_type == "Patient" else ["patient_reference"]
+    return typed(current.select("id", *reference, *field_texts(resource_type), "resource"), resource_type)
 
-def stage_patient(current: DataFrame, keep_doc: bool = False, quoted_names: bool = False) -> DataFrame:
+
+def stage_patient(current: DataFrame, quoted_names: bool = False) -> DataFrame:
     """patient_id, gender, birth_date, deceased_at, family_name, given_name, resource.
 
     Names are plain text. ``quoted_names=True`` returns them as JSON text
     instead (``"Stone"`` with its quotes), as a JSON path operator would.
     """
-    doc = "doc"
-
-    def name_part(path: str):
-        if quoted_names:
-            return F.to_json(F.try_variant_get(doc, path, "variant"))
-        return J.vstr(doc, path)
-
-    texts = [
-        F.col("id").alias("patient_id"),
-        J.vstr(doc, "$.gender").alias("gender"),
-        J.vstr(doc, "$.birthDate").alias("_birth"),
-        J.vstr(doc, "$.deceasedDateTime").alias("_deceased"),
-        name_part("$.name[0].family").alias("family_name"),
-        name_part("$.name[0].given[0]").alias("given_name"),
-        "resource",
-    ]
-    typed = [
-        "patient_id", "gender",
-        iso_date("_birth", "birthDate").alias("birth_date"),
-        iso_instant("_deceased", "deceasedDateTime").alias("deceased_at"),
-        "family_name", "given_name", "resource",
-    ]
-    return _two_step(current, texts, typed, keep_doc)
-
-
-def stage_immunization(current: DataFrame, keep_doc: bool = False) -> DataFrame:
-    """immunization_id, patient_reference, status, occurrence_at, cvx_system, cvx_code,
-    vaccine_display, resource."""
-    doc = "doc"
-    texts = [
-        F.col("id").alias("immunization_id"),
-        "patient_reference",
-        J.vstr(doc, "$.status").alias("status"),
-        J.vstr(doc, "$.occurrenceDateTime").alias("_occurrence"),
-        J.vstr(doc, "$.vaccineCode.coding[0].system").alias("cvx_system"),
-        J.vstr(doc, "$.vaccineCode.coding[0].code").alias("cvx_code"),
-        J.vstr(doc, "$.vaccineCode.coding[0].display").alias("vaccine_display"),
-        "resource",
-    ]
-    typed = [
-        "immunization_id", "patient_reference", "status",
-        iso_instant("_occurrence", "occurrenceDateTime").alias("occurrence_at"),
-        "cvx_system", "cvx_code", "vaccine_display", "resource",
-    ]
-    return _two_step(current, texts, typed, keep_doc)
-
-
-def stage_observation(current: DataFrame, keep_doc: bool = False) -> DataFrame:
-    """observation_id, patient_reference, category, code, status, effective_at, resource."""
-    doc = "doc"
-    texts = [
-        F.col("id").alias("observation_id"),
-        "patient_reference",
-        J.vstr(doc, FIRST_CATEGORY).alias("category"),
-        J.vstr(doc, FIRST_CODE).alias("code"),
-        J.vstr(doc, "$.status").alias("status"),
-        J.vstr(doc, "$.effectiveDateTime").alias("_effective"),
-        "resource",
-    ]
-    typed = [
-        "observation_id", "patient_reference", "category", "code", "status",
-        iso_instant("_effective", "effectiveDateTime").alias("effective_at"),
-        "resource",
-    ]
-    return _two_step(current, texts, typed, keep_doc)
-
-
-def stage_diagnostic_report(current: DataFrame, keep_doc: bool = False) -> DataFrame:
-    """diagnostic_report_id, patient_reference, code, status, effective_at, resource."""
-    doc = "doc"
-    texts = [
-        F.col("id").alias("diagnostic_report_id"),
-        "patient_reference",
-        J.vstr(doc, FIRST_CODE).alias("code"),
-        J.vstr(doc, "$.status").alias("status"),
-        J.vstr(doc, "$.effectiveDateTime").alias("_effective"),
-        "resource",
-    ]
-    typed = [
-        "diagnostic_report_id", "patient_reference", "code", "status",
-        iso_instant("_effective", "effectiveDateTime").alias("effective_at"),
-        "resource",
-    ]
-    return _two_step(current, texts, typed, keep_doc)
-
-
-STAGERS = {
-    "Patient": stage_patient,
-    "Immunization": stage_immunization,
-    "Observation": stage_observation,
-    "DiagnosticReport": stage_diagnostic_report,
-}
+    texts = current.select("id", *field_texts("Patient"), "resource", "doc")
+    if quoted_names:
+        texts = texts.withColumns({name: F.to_json(F.try_variant_get("doc", FIELDS["Patient"][name], "variant"))
+                                   for name in ("family_name", "given_name")})
+    return typed(texts.drop("doc"), "Patient")
 
 
-def staged(spark: SparkSession, base_dir: str, resource_type: str, keep_doc: bool = False) -> DataFrame:
-    """Staging relation of one resource type, read from a landing folder."""
-    return STAGERS[resource_type](loaded(spark, base_dir, resource_type), keep_doc=keep_doc)
+def staged(spark: SparkSession, base_dir: str, resource_type: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staging relation of one resource type, read from a landing folder.
+
+    ``keep`` adds the whole document: ``resource`` as text, ``doc`` parsed.
+    """
+    return typed(current_fields(spark, base_dir, resource_type, *field_texts(resource_type), *keep), resource_type)
 
 
 def with_patient_id(df: DataFrame) -> DataFrame:
@@ -141,19 +101,19 @@ def with_patient_id(df: DataFrame) -> DataFrame:
 
 def stg_patient(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staging relation of loaded patients."""
-    return staged(spark, base_dir, "Patient")
+    return staged(spark, base_dir, "Patient", keep=("resource",))
 
 
 def stg_immunization(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staging relation of loaded immunizations."""
-    return staged(spark, base_dir, "Immunization")
+    return staged(spark, base_dir, "Immunization", keep=("resource",))
 
 
 def stg_observation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staging relation of loaded observations."""
-    return staged(spark, base_dir, "Observation")
+    return staged(spark, base_dir, "Observation", keep=("resource",))
 
 
 def stg_diagnostic_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staging relation of loaded diagnostic reports."""
-    return staged(spark, base_dir, "DiagnosticReport")
+    return staged(spark, base_dir, "DiagnosticReport", keep=("resource",))

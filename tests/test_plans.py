@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from careplane.plans import direct, exports, marts, staging
+from careplane.plans import audits, direct, exports, marts, observations, patients, staging
 from conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -28,12 +28,24 @@ def test_questions_run_without_python(spark, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_each_line_is_parsed_once_per_stage(spark):
-    # Classification parses every line once; the winning version is parsed once more after de-duplication.
+def test_each_line_is_parsed_once(spark):
     plan = _optimized(staging.stg_observation(spark, data_dir("sf0.001")))
-    assert plan.count("from_json(") == 2
+    assert plan.count("from_json(") == 1
     plan = _optimized(marts.mart_recent_cholesterol_report(spark, data_dir("sf0.001")))
-    assert plan.count("from_json(") == 4
+    assert plan.count("from_json(") == 2
+
+
+@pytest.mark.parametrize("job", [marts.mart_vital_signs_per_patient, marts.mart_patient_profile,
+                                 observations.observation_code_frequency, audits.status_breakdown])
+def test_documents_are_not_shuffled(spark, job):
+    plan = _optimized(job(spark, data_dir("sf0.001")))
+    picked = [line for line in plan.split("\n") if "max_by(" in line]
+    assert picked and all("resource" not in line.replace("resource_type", "") and "doc#" not in line for line in picked)
+
+
+def test_lookup_selects_the_id_before_the_shuffle(spark):
+    plan = _optimized(patients.patient_document_lookup(spark, data_dir("sf0.001"), "made-up-id"))
+    assert plan.index("max_by(") < plan.index("= made-up-id")
 
 
 def test_metadata_jobs_do_not_read_documents(spark):
