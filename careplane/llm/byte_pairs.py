@@ -49,7 +49,15 @@ class MergeTable:
         self.pieces = regex.compile(PIECE_PATTERN).findall
         code = {c: byte for byte, c in enumerate(characters)}
         names = {**{i: t for t, i in ids.items()}, **{i: t for t, i in self.specials.items()}}
-        self.bytes_of = [bytes(code[c] for c in names[i]) if i in names else b"" for i in range(max(names) + 1)]
+        written = [bytes(code[c] for c in names[i]) if i in names else b"" for i in range(max(names) + 1)]
+        self.written = np.frombuffer(b"".join(written), np.uint8)
+        self.written_sizes = np.fromiter(map(len, written), np.int64, len(written))
+        self.written_starts = np.cumsum(self.written_sizes) - self.written_sizes
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text behind ids; bytes that are no valid UTF-8 become replacement characters."""
+        places = ragged(self.written_starts[ids], self.written_sizes[ids])
+        return self.written[places].tobytes().decode("utf-8", "replace")
 
     def leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray, width: int) -> np.ndarray:
         """Leaf values of pairs: rank, then position; a negative id never merges."""
@@ -131,10 +139,16 @@ class MergeTable:
             tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
 
 
+@lru_cache(maxsize=1)
+def _merge_table(definition: str) -> MergeTable:
+    """One table for all tasks of a Python worker."""
+    return MergeTable(definition)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     """One encoder for all tasks of a Python worker, so later tasks know the words of earlier ones."""
-    table = MergeTable(definition)
+    table = _merge_table(definition)
     return WordEncoder(table.encode_words, table.specials)
 
 
@@ -169,10 +183,10 @@ def decode(encoded: DataFrame, tokenizer: str | None = None, ids: str = "ids") -
     schema = encoded.drop("text").schema.add("text", "string")
 
     def run(batches):
-        known = MergeTable(definition.value).bytes_of
+        table = _merge_table(definition.value)
         for batch in batches:
-            texts = [b"".join(map(known.__getitem__, row or ())).decode("utf-8", "replace")
-                     for row in (x.as_py() for x in batch.column(batch.schema.names.index(ids)))]
+            texts = [table.decode(row.values.to_numpy()) if row.is_valid and len(row) else ""
+                     for row in batch.column(batch.schema.names.index(ids))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return encoded.drop("text").mapInArrow(run, schema)
