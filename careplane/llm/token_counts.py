@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careplane.llm.subwords import library_encoder, shipped
-from careplane.llm.texts import per_text, read_corpus_table
+from careplane.llm.texts import per_text, read_corpus_table, stored
 
 #: Lengths whose running sums are formed in one window partition.
 BLOCK = 1024
@@ -35,7 +35,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     Running sums go block by block, so no task gets more than BLOCK lengths or one row per block. An
     empty table gives no rows.
     """
-    counts = (lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # Written once, because three sums read it and the texts would be encoded again for each.
+    counts = (stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")), "lengths")
               .withColumn("tokens", F.col("n_tokens") * F.col("documents"))
               .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
