@@ -157,6 +157,15 @@ def lipid_lab_patient_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return lab_days(staged(spark, base_dir, "Observation"), staged(spark, base_dir, "DiagnosticReport"))
 
 
+def naming_a_patient(facts: DataFrame) -> DataFrame:
+    """Facts whose reference gives a patient id.
+
+    All other references give ``''``, which no patient has. Dropping them first keeps that one key,
+    which may hold many facts, out of joins with patients.
+    """
+    return facts.where(F.col("patient_id") != "")
+
+
 def record_index(stg_patient: DataFrame, facts: DataFrame) -> DataFrame:
     """Per known patient, sorted id arrays of their immunizations, observations and reports.
 
@@ -164,7 +173,7 @@ def record_index(stg_patient: DataFrame, facts: DataFrame) -> DataFrame:
     per-type lists are collected after the facts are narrowed to known patients.
     """
     known = stg_patient.select("patient_id")
-    mine = facts.join(known, "patient_id", "left_semi")
+    mine = naming_a_patient(facts).join(known, "patient_id", "left_semi")
     arrays = mine.groupBy("patient_id").agg(*[
         F.sort_array(F.collect_list(F.when(F.col("resource_type") == rtype, F.col("id")))).alias(name)
         for rtype, name in zip(FACT_TYPES, ("immunization_ids", "observation_ids", "report_ids"))])
@@ -182,7 +191,7 @@ def patient_record_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def after_death(facts: DataFrame, stg_patient: DataFrame) -> DataFrame:
     """Facts dated strictly after their patient's recorded death, with whole minutes after."""
     dead = stg_patient.where(F.col("deceased_at").isNotNull()).select("patient_id", "deceased_at")
-    late = facts.where(F.col("fact_at").isNotNull()).join(dead, "patient_id") \
+    late = naming_a_patient(facts).where(F.col("fact_at").isNotNull()).join(dead, "patient_id") \
         .where(F.col("fact_at") > F.col("deceased_at"))
     minutes = F.floor((F.unix_micros("fact_at") - F.unix_micros("deceased_at")) / F.lit(60_000_000))
     return late.select("resource_type", "id", "patient_id", "fact_at", "deceased_at",
@@ -197,7 +206,7 @@ def facts_after_death(spark: SparkSession, base_dir: str) -> DataFrame:
 def before_birth(facts: DataFrame, stg_patient: DataFrame) -> DataFrame:
     """Facts whose UTC date is before their patient's birth date, with whole days before."""
     born = stg_patient.where(F.col("birth_date").isNotNull()).select("patient_id", "birth_date")
-    dated = facts.where(F.col("fact_at").isNotNull()).withColumn("_day", utc_date(F.col("fact_at")))
+    dated = naming_a_patient(facts).where(F.col("fact_at").isNotNull()).withColumn("_day", utc_date(F.col("fact_at")))
     early = dated.join(born, "patient_id").where(F.col("_day") < F.col("birth_date"))
     return early.select("resource_type", "id", "patient_id", "fact_at", "birth_date",
                         F.datediff("birth_date", "_day").cast("int").alias("days_before"))
@@ -230,7 +239,7 @@ def subset_counts(stg_patient: DataFrame, facts: DataFrame, modulus: int = 100)
     The choice depends only on the id, never on scale or partitioning.
     """
     chosen = stg_patient.where(F.crc32(F.encode("patient_id", "UTF-8")) % modulus == 0).select("patient_id")
-    counts = facts.join(chosen, "patient_id", "left_semi").groupBy("patient_id").agg(
+    counts = naming_a_patient(facts).join(chosen, "patient_id", "left_semi").groupBy("patient_id").agg(
         F.count_if(F.col("resource_type") == "Immunization").alias("immunizations"),
         F.count_if(F.col("resource_type") == "Observation").alias("observations"),
         F.count_if(F.col("resource_type") == "DiagnosticReport").alias("reports"))
