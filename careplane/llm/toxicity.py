@@ -1,7 +1,9 @@
 """Toxicity of texts: a linear classifier on character n-grams scaled by naive Bayes ratios.
 
-Each n-gram that a text contains counts once, multiplied by the logarithm of how much more frequent
-it is in toxic than in other training texts. Logistic regression on these values gives the weights.
+A text is cut into passages that together cover all of it. Each n-gram that a passage contains counts
+once, multiplied by the logarithm of how much more frequent it is in toxic than in other training
+passages. Logistic regression on these values and the passage's length gives the weights. The odds of a
+text are a power mean of its passages' odds, so chance n-grams do not add up over a long text.
 """
 
 from __future__ import annotations
@@ -16,8 +18,12 @@ from careplane.llm.texts import fold, per_text, read_corpus_table
 LENGTHS = (3, 4, 5, 6)
 #: N-grams are hashed into so many features.
 FEATURES = 1 << 20
-#: Training texts that must contain an n-gram, and the least size of its log-count ratio.
-LEAST_TEXTS, LEAST_RATIO = 5, 2.0
+#: Bytes of a passage. Scored passages overlap by half.
+PASSAGE = 4000
+#: Value of the length of a full passage, in the range of the n-grams' values.
+FULL = 4.0
+#: Training passages that must contain an n-gram, and the least size of its log-count ratio.
+LEAST_PASSAGES, LEAST_RATIO = 5, 2.0
 PENALTY, STEPS = 1.0, 3000
 #: Documents whose label is kept for testing: this fold of so many.
 FOLDS, HELD_OUT = 4, 2
@@ -35,16 +41,25 @@ def ngrams(text: str) -> list[np.ndarray]:
     return found
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, share: float) -> tuple[np.ndarray, float]:
-    """Weight of every feature and the bias, from the feature sets of training texts."""
+def passages(text: str) -> tuple[list[bytes], list[float]]:
+    """Feature set (int32) and length value of each passage of a text, without overlap."""
+    found = ngrams(text)
+    size = max(map(len, found))
+    starts = range(0, max(1, size), PASSAGE)
+    return ([np.unique(np.concatenate([f[start:start + PASSAGE] for f in found])).astype(np.int32).tobytes() for start in starts],
+            [FULL * min(1, (size - start) / PASSAGE) for start in starts])
+
+
+def fit(texts: list[np.ndarray], lengths: np.ndarray, toxic: np.ndarray, share: float) -> tuple[np.ndarray, float, float]:
+    """Weight of every feature, weight of the length and the bias, from the feature sets of training passages."""
     weights = np.zeros(FEATURES, np.float32)
     if not 0 < toxic.sum() < len(toxic):
-        return weights, float(np.log((share + 1e-3) / (1 - share + 1e-3)))
+        return weights, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3)))
     inside, outside = np.zeros(FEATURES), np.zeros(FEATURES)
     for features, label in zip(texts, toxic, strict=True):
-        (inside if label else outside)[features] += 1  # a text has each feature once
+        (inside if label else outside)[features] += 1  # a passage has each feature once
     ratio = np.log((inside + 1) / (toxic.sum() + 2)) - np.log((outside + 1) / (len(toxic) - toxic.sum() + 2))
-    used = np.flatnonzero((inside + outside >= LEAST_TEXTS) & (np.abs(ratio) >= LEAST_RATIO))
+    used = np.flatnonzero((inside + outside >= LEAST_PASSAGES) & (np.abs(ratio) >= LEAST_RATIO))
     number = np.full(FEATURES, -1)
     number[used] = np.arange(len(used))
     numbered = [x[x >= 0] for x in (number[features] for features in texts)]
@@ -52,20 +67,20 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, share: float) -> tuple[np.nd
     value = ratio[used][column]
     # Accelerated gradient descent; the step follows from a bound on the largest curvature.
     size = len(texts)
-    bound = 0.25 * np.bincount(row, value ** 2, size).max(initial=0) + PENALTY / size + 0.25
+    bound = 0.25 * np.bincount(row, value ** 2, size).max(initial=0) + PENALTY / size + 0.25 * (1 + FULL ** 2)
     w = ahead = np.zeros(len(used))
-    b = b_ahead = 0.0
+    b = b_ahead = c = c_ahead = 0.0
     for step in range(STEPS):
-        error = sigmoid(np.bincount(row, ahead[column] * value, size) + b_ahead) - toxic
+        error = sigmoid(np.bincount(row, ahead[column] * value, size) + c_ahead * lengths + b_ahead) - toxic
         w_new = ahead - (np.bincount(column, error[row] * value, len(used)) / size + PENALTY / size * ahead) / bound
-        b_new = b_ahead - error.mean() / bound
+        b_new, c_new = b_ahead - error.mean() / bound, c_ahead - (error * lengths).mean() / bound
         speed = step / (step + 3)
-        ahead, b_ahead = w_new + speed * (w_new - w), b_new + speed * (b_new - b)
-        w, b = w_new, b_new
+        ahead, b_ahead, c_ahead = w_new + speed * (w_new - w), b_new + speed * (b_new - b), c_new + speed * (c_new - c)
+        w, b, c = w_new, b_new, c_new
     weights[used] = w * ratio[used]
     # The sample has the classes in other shares than the labelled documents.
     odds = share / (1 - share) * (len(toxic) - toxic.sum()) / toxic.sum()
-    return weights, float(b + np.log(odds))
+    return weights, float(c), float(b + np.log(odds))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = ROWS_PER_CLASS) -> Column:
@@ -78,18 +93,31 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = ROWS_PER_CLAS
     sample, share = labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, rows)
 
     def sets(texts: list[str]) -> list:
-        return [[np.unique(np.concatenate(ngrams(text))).astype(np.int32).tobytes() for text in texts]]
+        return list(zip(*map(passages, texts), strict=True))
 
-    found = per_text(sample, {"label": F.col("label")}, lambda: sets, "features binary").collect()
-    weights, bias = fit([np.frombuffer(r["features"], np.int32) for r in found], np.array([r["label"] for r in found]), share)
+    found = per_text(sample, {"label": F.col("label")}, lambda: sets, "features array<binary>, lengths array<double>").collect()
+    weights, by_length, bias = fit([np.frombuffer(x, np.int32) for r in found for x in r["features"]],
+                                   np.array([x for r in found for x in r["lengths"]]),
+                                   np.array([r["label"] for r in found for _ in r["lengths"]]), share)
     model = docs.sparkSession.sparkContext.broadcast(weights)
+    half = PASSAGE // 2
+
+    def log_odds(text: str) -> float:
+        found = ngrams(text)
+        size = max(map(len, found))
+        places = [np.flatnonzero(model.value[f]) for f in found]
+        place, telling = np.concatenate(places), np.concatenate([f[at] for f, at in zip(found, places, strict=True)])
+        order = np.argsort(place, kind="stable")
+        place, telling = place[order], telling[order]
+        starts = np.arange(0, max(1, size - half), half)
+        first, end = np.searchsorted(place, starts), np.searchsorted(place, starts + PASSAGE)
+        sums = [model.value[np.unique(telling[i:j])].sum(dtype=np.float64) for i, j in zip(first, end, strict=True)]
+        lengths = FULL * np.minimum(1, (size - starts) / PASSAGE)
+        # The square of the mean root: one strong passage counts, one that is high by chance does not.
+        return 2 * (np.logaddexp.reduce((sums + by_length * lengths) / 2) - np.log(len(starts))) + bias
 
     def score(texts: list[str]) -> np.ndarray:
-        sums = np.full(len(texts), bias)
-        for row, text in enumerate(texts):
-            telling = [f[model.value[f] != 0] for f in ngrams(text)]
-            sums[row] += model.value[np.unique(np.concatenate(telling))].sum(dtype=np.float64)
-        return sigmoid(sums)
+        return sigmoid(np.array([log_odds(text) for text in texts]))
 
     return scored(F.col("text"), score)
 

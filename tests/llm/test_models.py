@@ -32,6 +32,18 @@ def test_held_out_labels(spark, larger, query, label, folds, held_out, recall, a
     assert sum(of[0]) / len(of[0]) <= alarms
 
 
+def test_long_clean_texts_are_not_toxic(spark, larger):
+    docs, labels = (read_corpus_table(spark, larger, name) for name in ("documents", "labels"))
+    clean = {}
+    for row in docs.join(labels.filter("toxic = 0"), "doc_id").orderBy("doc_id").collect():
+        if zlib.crc32(str(row.doc_id).encode()) % 4 == 2:
+            clean.setdefault(row.lang, []).extend(row.text.split())
+    long = [(lang, " ".join(words[start:start + 20_000])) for lang, words in clean.items() for start in (0, 10_000, 20_000)]
+    scores = spark.createDataFrame(long, "lang string, text string").select("lang", toxicity.toxicity_model(docs, labels).alias("score")).collect()
+    assert {r.lang for r in scores} == {"en", "de", "fr", "es"}
+    assert [r for r in scores if r.score >= toxicity.THRESHOLD] == []
+
+
 @pytest.mark.parametrize("model", [toxicity.toxicity_model, quality.quality_model])
 def test_classifiers_take_odd_rows(spark, odd_docs, no_docs, model):
     labels = spark.createDataFrame([(4, 0, 1), (5, 1, 0), (5, 1, 0), (6, 0, 1), (6, 1, 0), (None, 1, 1), (7, None, None), (8, 1, 0)],
