@@ -84,3 +84,10 @@ def test_seen_words_are_likelier(spark):
     words = spark.createDataFrame([(bytearray(w.encode()), n) for w, n in [("ab", 5), ("ac", 2), ("", 3)]], "word binary, count long")
     mixer = context_mixing.train(words)
     assert mixer.log10([b"ab"])[0] > mixer.log10([b"ac"])[0] > mixer.log10([b"zz"])[0]
+
+
+def test_word_order_counts(spark):
+    training = spark.createDataFrame([(i, "the cat sat on the mat and the dog lay by the door") for i in range(50)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "the cat sat on the mat"), (2, "mat the on sat cat the")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in context_mixing.language_scores(docs, training).collect()}
+    assert scores[1] > scores[2] + 3
