@@ -24,13 +24,16 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of similar texts.
 
-    Rows without an id stay, and so do different texts under that one id; repeated rows become one.
+    Each row is judged by its own text, so different texts under one id stay. A row without an id stays
+    if no row with an id is similar; repeated rows become one.
     """
-    groups = stored(jaccard_join.similar_groups(docs), "groups")
-    kept = docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    keyed = docs.withColumn("_row", row)
+    groups = stored(jaccard_join.similar_groups(keyed, "_row"), "groups")
+    kept = keyed.join(groups.filter("_row <> component_id").select("_row").distinct(), "_row", "left_anti")
+    repeated = groups.filter("_row = component_id").groupBy("_row").count().filter("count > 1")
     if not repeated.isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "text"])
+        kept = kept.dropDuplicates(["_row"])
     return kept.select(docs.columns)
 
 

@@ -28,3 +28,10 @@ def test_stages_take_odd_rows(spark, folder, odd_docs, no_docs, name, stage):
     assert name == "encoding" or result.columns == odd_docs.columns
     assert result.count() <= odd_docs.count()
     assert stage(spark, no_docs, folder).count() == 0
+
+
+def test_copies_are_judged_row_by_row(spark, folder):
+    copied, unique = "one two three four five six seven", "a text that no other row has at all"
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, unique), (None, copied), (None, copied)], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, folder).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, copied), (2, unique)]
