@@ -76,28 +76,27 @@ def in_postfix(parts: list[str]) -> list[str]:
             operand = False
         else:
             break
-    if operand and waiting and waiting[-1] in PRECEDENCE:
-        waiting.pop()  # nothing follows the last operator
+    while operand and waiting:  # nothing follows the last operator or opening brackets
+        operand = waiting.pop() not in PRECEDENCE
     return output + [part for part in reversed(waiting) if part != "("]
 
 
 def evaluate(expression: str) -> tuple[set[str], float | None]:
     """Labels in a licence expression and its freedom: the best of `or`, the worst of `and`.
 
-    An exception after `with` permits more, so it halves what is missing to full freedom.
+    What follows `with` is an exception, not a licence. It permits more, so it halves what is missing to
+    full freedom.
     """
-    labels: set[str] = set()
-    stack: list[float] = []
+    stack: list[tuple[set[str], float]] = []
     for part in in_postfix(_PART.findall(expression)):
         if part in PRECEDENCE:
-            right, left = stack.pop(), stack.pop()
-            stack.append(max(left, right) if part == "or" else min(left, right) if part == "and" else (1 + left) / 2)
+            (more, right), (labels, left) = stack.pop(), stack.pop()
+            stack.append((labels, (1 + left) / 2) if part == "with" else
+                         (labels | more, max(left, right) if part == "or" else min(left, right)))
         else:
-            exception = "exception" in part.lower()
-            if not exception:
-                labels.add(label_of(part))
-            stack.append(1.0 if exception else FREEDOM.get(label_of(part), UNKNOWN))
-    return labels, stack[-1] if stack else None
+            label = label_of(part)
+            stack.append(({label}, FREEDOM.get(label, UNKNOWN)))
+    return stack[-1] if stack else (set(), None)
 
 
 @lru_cache(maxsize=1)

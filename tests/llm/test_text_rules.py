@@ -1,5 +1,6 @@
 """Repetition rules and licence scans against plain versions of their rules."""
 
+import random
 import re
 from collections import Counter
 
@@ -65,3 +66,16 @@ def test_tags_add_labels():
 
 def test_empty_tables(no_docs):
     assert repetition.repetition_rules(no_docs).count() == licences.licence_scan(no_docs).count() == 0
+
+
+def test_no_expression_stops_a_scan():
+    """Made-up expressions, most of them malformed: each gives labels and a score within its range."""
+    draw = random.Random(5)
+    parts = ["MIT", "GPL-2.0", "or", "AND", "with", "(", ")", "Linux-syscall-note"]
+    for _ in range(20_000):
+        expression = " ".join(draw.choices(parts, k=draw.randint(0, 9)))
+        labels, score = licences.evaluate(expression)
+        assert labels <= {"mit", "gpl", "linux-syscall-note"} and (score is None or 0 <= score <= 1), expression
+    assert licences.evaluate("MIT OR (") == ({"mit"}, 0.9)
+    assert licences.evaluate("GPL-2.0 WITH Linux-syscall-note") == ({"gpl"}, 0.7)
+    assert licences.evaluate("GPL-2.0-with-classpath-exception") == ({"gpl"}, 0.4)
