@@ -10,6 +10,7 @@ import sys
 import time
 
 import pytest
+from paths import data_dir
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
@@ -19,10 +20,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from careplane.session import build_session

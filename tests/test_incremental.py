@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from careplane.plans import load, marts, staging
 from careplane.plans.merge import apply_exports
 from careplane.streaming import aggregates, ingest
-from conftest import data_dir
+from paths import data_dir
 
 TABLES = ("patient_ndjson", "immunization_ndjson", "observation_ndjson", "report_ndjson")
 

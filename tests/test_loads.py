@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import bruteforce as bf
-from conftest import data_dir
+from paths import data_dir
 from careplane.plans import lines, load, staging
 from careplane.plans.warehouse import load_export
 from careplane.sources.sinks import read_published

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from careplane.plans import audits, direct, exports, marts, observations, patients, staging
-from conftest import data_dir
+from paths import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 import bruteforce as bf
 from careplane.plans import direct, marts
 from careplane.plans.lines import classify
-from conftest import data_dir
+from paths import data_dir
 
 
 def _rows(df):

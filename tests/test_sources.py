@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from careplane.functions.times import iso_instant
 from careplane.sources.landing import read_ndjson_export
 from careplane.sources.sinks import publish, read_published
-from conftest import data_dir
+from paths import data_dir
 
 
 def test_ndjson_export_folder_keeps_file_and_line_numbers(spark, tmp_path):
