@@ -28,7 +28,7 @@ WINDOWS = 4
 #: Words of a block, and code points of a block where words are very long.
 BLOCK_WORDS, BLOCK_POINTS = 512, 1_000_000
 #: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 100_000
 
 _RUN = re.compile(f"[a-zÀ-ÿ]{{{LEAST_LETTERS},}}")
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
