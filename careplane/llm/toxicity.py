@@ -8,12 +8,15 @@ text are a power mean of its passages' odds, so chance n-grams do not add up ove
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careplane.llm.labelled import ROWS_PER_CLASS, labelled_sample, scored, sigmoid
-from careplane.llm.texts import fold, per_text, read_corpus_table
+from careplane.llm.texts import fold, per_text, read_corpus_table, stored
 
 LENGTHS = (3, 4, 5, 6)
 #: N-grams are hashed into so many features.
@@ -25,6 +28,8 @@ FULL = 4.0
 #: Training passages that must contain an n-gram, and the least size of its log-count ratio.
 LEAST_PASSAGES, LEAST_RATIO = 5, 2.0
 PENALTY, STEPS = 1.0, 3000
+#: Passages from which the weights are learned; those of longer training texts are drawn by a hash.
+MOST_PASSAGES = 40_000
 #: Documents whose label is kept for testing: this fold of so many.
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
@@ -50,55 +55,83 @@ def passages(text: str) -> tuple[list[bytes], list[float]]:
             [FULL * min(1, (size - start) / PASSAGE) for start in starts])
 
 
-def fit(texts: list[np.ndarray], lengths: np.ndarray, toxic: np.ndarray, share: float) -> tuple[np.ndarray, float, float]:
-    """Weight of every feature, weight of the length and the bias, from the feature sets of training passages."""
-    weights = np.zeros(FEATURES, np.float32)
+def telling_features(sample: DataFrame) -> dict[int, float]:
+    """The log-count ratio of every feature that tells the classes apart, from columns `label` and `text`.
+
+    Each task counts the training passages that contain a feature, for both classes.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, FEATURES + 1), np.int64)  # The last place counts the passages themselves.
+        for batch in batches:
+            for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                for features in passages(text or "")[0]:
+                    counts[label, np.frombuffer(features, np.int32)] += 1
+                    counts[label, FEATURES] += 1
+        found = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *counts[:, found])], ["feature", "clean", "toxic"])
+
+    counted = (sample.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(run, "feature long, clean long, toxic long")
+               .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    total = F.broadcast(counted.filter(F.col("feature") == FEATURES).select(F.col("clean").alias("all_clean"), F.col("toxic").alias("all_toxic")))
+    ratio = F.log((F.col("toxic") + 1) / (F.col("all_toxic") + 2)) - F.log((F.col("clean") + 1) / (F.col("all_clean") + 2))
+    rows = (counted.filter((F.col("feature") < FEATURES) & (F.col("clean") + F.col("toxic") >= LEAST_PASSAGES)).join(total)
+            .select("feature", ratio.alias("ratio")).filter(F.abs("ratio") >= LEAST_RATIO))
+    return {r.feature: r.ratio for r in rows.orderBy("feature").collect()}
+
+
+def fit(texts: list[np.ndarray], ratio: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, share: float) -> tuple[np.ndarray, float, float]:
+    """Weight of every telling feature, weight of the length and the bias.
+
+    Each training passage is given by the places of its features in `ratio`.
+    """
     if not 0 < toxic.sum() < len(toxic):
-        return weights, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3)))
-    inside, outside = np.zeros(FEATURES), np.zeros(FEATURES)
-    for features, label in zip(texts, toxic, strict=True):
-        (inside if label else outside)[features] += 1  # a passage has each feature once
-    ratio = np.log((inside + 1) / (toxic.sum() + 2)) - np.log((outside + 1) / (len(toxic) - toxic.sum() + 2))
-    used = np.flatnonzero((inside + outside >= LEAST_PASSAGES) & (np.abs(ratio) >= LEAST_RATIO))
-    number = np.full(FEATURES, -1)
-    number[used] = np.arange(len(used))
-    numbered = [x[x >= 0] for x in (number[features] for features in texts)]
-    row, column = np.repeat(np.arange(len(texts)), [len(x) for x in numbered]), np.concatenate(numbered)
-    value = ratio[used][column]
+        return np.zeros(len(ratio)), 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3)))
+    row, column = np.repeat(np.arange(len(texts)), [len(x) for x in texts]), np.concatenate(texts)
+    value = ratio[column]
     # Accelerated gradient descent; the step follows from a bound on the largest curvature.
     size = len(texts)
     bound = 0.25 * np.bincount(row, value ** 2, size).max(initial=0) + PENALTY / size + 0.25 * (1 + FULL ** 2)
-    w = ahead = np.zeros(len(used))
+    w = ahead = np.zeros(len(ratio))
     b = b_ahead = c = c_ahead = 0.0
     for step in range(STEPS):
         error = sigmoid(np.bincount(row, ahead[column] * value, size) + c_ahead * lengths + b_ahead) - toxic
-        w_new = ahead - (np.bincount(column, error[row] * value, len(used)) / size + PENALTY / size * ahead) / bound
+        w_new = ahead - (np.bincount(column, error[row] * value, len(ratio)) / size + PENALTY / size * ahead) / bound
         b_new, c_new = b_ahead - error.mean() / bound, c_ahead - (error * lengths).mean() / bound
         speed = step / (step + 3)
         ahead, b_ahead, c_ahead = w_new + speed * (w_new - w), b_new + speed * (b_new - b), c_new + speed * (c_new - c)
         w, b, c = w_new, b_new, c_new
-    weights[used] = w * ratio[used]
     # The sample has the classes in other shares than the labelled documents.
     odds = share / (1 - share) * (len(toxic) - toxic.sum()) / toxic.sum()
-    return weights, float(c), float(b + np.log(odds))
+    return w * ratio, float(c), float(b + np.log(odds))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = ROWS_PER_CLASS) -> Column:
     """Toxicity of the column `text`, from 0 to 1, learned from labelled documents.
 
-    Learns from at most `rows` documents of either class, none of fold HELD_OUT. A missing or empty
-    text is scored like one without any telling n-gram. Without labels of both classes every text
-    gets the share of toxic documents.
+    Learns from at most `rows` documents of either class, none of fold HELD_OUT, and from MOST_PASSAGES of their
+    passages. A missing or empty text is scored like one without any telling n-gram. Repeated rows get the same
+    score. Without labels of both classes every text gets the share of toxic documents.
     """
     sample, share = labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, rows)
-
-    def sets(texts: list[str]) -> list:
-        return list(zip(*map(passages, texts), strict=True))
-
-    found = per_text(sample, {"label": F.col("label")}, lambda: sets, "features array<binary>, lengths array<double>").collect()
-    weights, by_length, bias = fit([np.frombuffer(x, np.int32) for r in found for x in r["features"]],
-                                   np.array([x for r in found for x in r["lengths"]]),
-                                   np.array([r["label"] for r in found for _ in r["lengths"]]), share)
+    sample = stored(sample, "labelled")
+    ratios = telling_features(sample)
+    used, ratio = np.array(list(ratios), np.int64), np.array(list(ratios.values()))
+
+    def telling(texts: list[str]) -> list:
+        found = []
+        for text in texts:
+            features, lengths = passages(text)
+            held = [np.searchsorted(used, np.intersect1d(used, np.frombuffer(f, np.int32))).astype(np.int32).tobytes() for f in features]
+            found.append([{"features": f, "length": length} for f, length in zip(held, lengths, strict=True)])
+        return [found]
+
+    # Only telling n-grams reach the driver, a few for each passage.
+    found = (per_text(sample, {"label": F.col("label")}, lambda: telling, "passages array<struct<features:binary,length:double>>")
+             .select("label", F.inline("passages")).orderBy(F.xxhash64("features", "length"), "features", "length").limit(MOST_PASSAGES).collect())
+    fitted, by_length, bias = fit([np.frombuffer(r.features, np.int32) for r in found], ratio, np.array([r.length for r in found]),
+                                  np.array([r.label for r in found]), share)
+    weights = np.zeros(FEATURES, np.float32)
+    weights[used] = fitted
     model = docs.sparkSession.sparkContext.broadcast(weights)
     half = PASSAGE // 2
 
