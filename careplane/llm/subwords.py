@@ -15,6 +15,8 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,8 @@ class WordEncoder:
         self._encode_words, self._specials = encode_words, specials
         self._special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or r"(?!)")
         self._split = regex.compile(PIECE_PATTERN)
+        # Texts that are empty, hold a special token or have a space beside white space or at their end.
+        self._uneven = "|".join([r"^$", r" [\s\x0B\x1C-\x1F\x{85}\p{Z}]", r" $", *map(re.escape, specials)])
         self._forget()
 
     def _forget(self) -> None:
@@ -77,22 +81,37 @@ class WordEncoder:
             return found + self._words(text[at:])
         return (self._split if _WIDE_SPACE.search(text) else _WORD).findall(text)
 
+    def _slots_of(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
+
     def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The slot of every word, and the number of words of each text."""
         if len(self._slots) > REMEMBERED_WORDS:
             self._forget()
-        slots, counts = [np.empty(0, np.int64)], np.empty(len(texts), np.int64)
-        for row, text in enumerate(texts):
-            words = self._words(text)
+        column = pa.array(texts, pa.large_string())
+        uneven = pc.match_substring_regex(column, self._uneven).to_numpy(zero_copy_only=False)
+        # Texts with single spaces between their words: Arrow cuts and numbers the words, and only distinct ones
+        # are looked up. All but the first word of a text carry their leading space.
+        cut = pc.split_pattern(column.filter(pa.array(~uneven)), " ")
+        distinct = cut.flatten().dictionary_encode()
+        even = self._slots_of([f" {word}" for word in distinct.dictionary.to_pylist()])[distinct.indices.to_numpy()]
+        starts = cut.offsets.to_numpy()
+        first = distinct.take(pa.array(starts[:-1])).to_pylist() if len(cut) else []
+        even[starts[:-1]] = self._slots_of(first)
+        counts = np.empty(len(texts), np.int64)
+        counts[~uneven] = np.diff(starts)
+        slots = dict(zip(np.flatnonzero(~uneven).tolist(), np.split(even, starts[1:-1]), strict=True)) if len(cut) else {}
+        for row in np.flatnonzero(uneven).tolist():
+            words = self._words(texts[row])
             counts[row] = len(words)
-            slots.append(np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words)))
+            slots[row] = self._slots_of(words)
         new = list(self._slots)[len(self._sizes):]
         if new:
             ids, sizes = self._encode_new(new)
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
             self._sizes = np.concatenate([self._sizes, sizes])
             self._ids = np.concatenate([self._ids, ids])
-        return np.concatenate(slots), counts
+        return np.concatenate([np.empty(0, np.int64), *(slots[row] for row in range(len(texts)))]), counts
 
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         special = [row for row, word in enumerate(words) if word in self._specials]
