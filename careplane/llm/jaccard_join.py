@@ -17,6 +17,8 @@ more of them among a few more.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -31,6 +33,8 @@ WORDS = 5
 RARE = 8
 #: Comparisons with one class of each signature before all open pairs are compared.
 STAR_ROUNDS = 2
+#: Groups of tokens whose parities rule out most pairs that are not similar; a multiple of 64.
+PARITY_BITS = 1024
 #: Bits of the filter that spares most texts the way to the second step; a fixed size.
 FILTER_BITS = 1 << 27
 _BUCKET_BITS = 1 << 15
@@ -93,10 +97,10 @@ def _shared_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.join(tokens.groupBy("token").agg(F.count("*").alias("classes")).filter("classes > 1"), "token")
 
 
-def _candidates(docs: DataFrame, text: str) -> DataFrame:
-    """Classes whose extended prefix shares enough tokens with others."""
-    tokens = _token_table(docs, lambda _, tokens: _prefix(tokens), text).select("class", "size", F.explode("tokens").alias("token"))
-    return (_shared_tokens(tokens).groupBy("class").agg(F.count("*").alias("shared"), F.min("size").alias("size"))
+def _candidates(docs: DataFrame, sizes: DataFrame, text: str) -> DataFrame:
+    """Classes whose extended prefix shares enough tokens with others, given the size of each class."""
+    tokens = _token_table(docs, lambda _, tokens: _prefix(tokens), text).select("class", F.explode("tokens").alias("token"))
+    return (_shared_tokens(tokens).groupBy("class").agg(F.count("*").alias("shared")).join(sizes, "class")
             .filter(F.col("shared") > _extra(F.ceil(F.col("size") * 0.75))).select("class"))
 
 
@@ -141,6 +145,21 @@ def _signatures(sets: DataFrame) -> DataFrame:
             .select("class", "size", alone.alias("own"), F.explode(F.concat(F.transform(rare, lambda t: t["token"]), combined)).alias("signature")))
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """Columns class and parity: for each of PARITY_BITS groups of tokens, whether the set has an odd number of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch["tokens"]
+            row = np.repeat(np.arange(len(tokens)), np.diff(tokens.offsets.to_numpy()))
+            place = row * PARITY_BITS + tokens.flatten().to_numpy() % PARITY_BITS
+            odd = np.bincount(place, minlength=len(tokens) * PARITY_BITS).astype(np.uint8) & 1
+            words = np.packbits(odd).view(np.int64)
+            parity = pa.ListArray.from_arrays(pa.array(np.arange(0, len(words) + 1, PARITY_BITS // 64), pa.int32()), pa.array(words))
+            yield pa.RecordBatch.from_arrays([batch["class"], parity], ["class", "parity"])
+
+    return sets.select("class", "tokens").mapInArrow(run, "class long, parity array<long>")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose whole sets are similar: intersection at least 3/4 of the union."""
     sides = [sets.select(F.col("class").alias(x), F.col("size").alias(f"size_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab"]
@@ -163,15 +182,19 @@ def _links(sets: DataFrame) -> DataFrame:
                        .select(*signatures.columns, F.coalesce("root", "class").alias("root")))
             open_ones = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
             members = stored(members.join(open_ones.select("signature"), "signature", "left_semi"), "open")
-        b = members.select("signature", F.col("class").alias("b"), F.col("size").alias("size_b"), F.col("own").alias("own_b"), F.col("root").alias("root_b"))
-        a = members.select("signature", F.col("class").alias("a"), F.col("size").alias("size_a"), F.col("own").alias("own_a"), F.col("root").alias("root_a"))
+        if turn == STAR_ROUNDS:
+            members = members.join(_parities(sets), "class")
+        a, b = (members.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in members.columns if c not in ("signature", "class")],
+                               F.col("class").alias(x)) for x in "ab")
         if turn < STAR_ROUNDS:
             # Another class of each signature in every turn.
             a = (a.groupBy("signature").agg(F.min_by(F.struct("a", "size_a", "own_a", "root_a"), F.xxhash64("a", F.lit(turn))).alias("s"))
                  .select("signature", "s.*"))
             pairs = a.join(b, "signature").filter("root_a <> root_b").filter(near)
         else:
-            pairs = a.join(b, "signature").filter("root_a < root_b").filter(near)
+            # Sets differ in at least as many tokens as their parities do, and similar ones in a seventh of both sizes.
+            apart = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_BITS // 64))
+            pairs = a.join(b, "signature").filter("root_a < root_b").filter(near).filter(f"7 * ({apart}) <= size_a + size_b")
         found = stored(_similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets), "links")
         links = found if links is None else links.union(found)
     return links
@@ -190,7 +213,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return [[len(s) for s in sets], [class_of(s) for s in sets]]
 
     rows = stored(per_text(docs, {key: F.col(key)}, lambda: run, "n_shingles long, class long", text), "classes")
-    sets = stored(_whole_sets(docs, stored(_candidates(docs, text), "candidates"), text), "sets")
+    sizes = rows.groupBy("class").agg(F.min("n_shingles").alias("size"))
+    sets = stored(_whole_sets(docs, stored(_candidates(docs, sizes, text), "candidates"), text), "sets")
     joined = components(_links(sets))
     smallest = (rows.filter("n_shingles > 0").groupBy("class").agg(F.min(key).alias("least"))
                 .join(joined, F.col("class") == F.col("node"), "left").select("class", "least", F.coalesce("root", "class").alias("root")))
