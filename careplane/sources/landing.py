@@ -2,15 +2,13 @@
 
 A landing folder holds one Parquet table per resource type. Each row is one
 landed NDJSON line with its landing id, export run, file, line number and
-export time. The same layout can be produced from raw NDJSON export folders
-with :func:`read_ndjson_export`.
+export time. :mod:`careplane.sources.export_folder` writes these tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from careplane.session import prepare
 
@@ -25,6 +23,8 @@ LANDING_TABLES: dict[str, str] = {
     "DiagnosticReport": "report_ndjson",
 }
 
+LANDING_SCHEMA = ("line_id bigint, export_id string, file_name string, line_no int, "
+                  "exported_at timestamp, line string")
 LANDING_COLUMNS = ("line_id", "export_id", "file_name", "line_no", "exported_at", "line")
 
 
@@ -58,42 +58,3 @@ def export_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def code_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored code lists: entry_id, set_name, code_system, code, display."""
     return read_table(spark, base_dir, "code_sets")
-
-
-def read_ndjson_export(spark: SparkSession, export_dir: str, resource_type: str,
-                       export_id: str, exported_at: str) -> DataFrame:
-    """Lines of ``<resource_type>.*.ndjson`` files of one export folder, in landing layout.
-
-    Only files named after the resource type are read, so the export's own
-    ``log.ndjson`` never enters the scan. Line numbers are computed without
-    funnelling a file through one task: each file split counts its lines, a
-    window over the (small) table of splits turns counts into offsets, and
-    every line adds its position inside the split. ``line_id`` orders lines
-    by file and line number inside the export.
-    """
-    pattern = f"{export_dir.rstrip('/')}/{resource_type}.*.ndjson"
-    text = spark.read.text(pattern).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_mark"),
-        F.col("value").alias("line"),
-    )
-    # One row per file split: small, bounded by the number of splits, not by lines.
-    splits = text.groupBy("file_name", "block_start").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("row_mark").alias("first_mark"))
-    by_file = Window.partitionBy("file_name").orderBy("block_start") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "file_name", "block_start", "first_mark",
-        F.coalesce(F.sum("lines").over(by_file), F.lit(0)).alias("offset"),
-        F.dense_rank().over(Window.orderBy("file_name")).alias("file_ordinal"))
-    return text.join(offsets, ["file_name", "block_start"]).select(
-        F.lit(resource_type).alias("resource_type"),
-        (F.col("file_ordinal").cast("bigint") * (1 << 32)
-         + F.col("offset") + F.col("row_mark") - F.col("first_mark") + 1).alias("line_id"),
-        F.lit(export_id).alias("export_id"),
-        "file_name",
-        (F.col("offset") + F.col("row_mark") - F.col("first_mark") + 1).cast("int").alias("line_no"),
-        F.to_timestamp(F.lit(exported_at)).alias("exported_at"),
-        "line",
-    )

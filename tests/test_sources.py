@@ -2,39 +2,80 @@
 
 from __future__ import annotations
 
-import os
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from careplane.functions.times import iso_instant
-from careplane.sources.landing import read_ndjson_export
+from careplane.plans import load, publishing
+from careplane.sources.export_folder import land_export_folder
+from careplane.sources.landing import RESOURCE_TYPES
 from careplane.sources.sinks import publish, read_published
 from paths import data_dir
 
 
-def test_ndjson_export_folder_keeps_file_and_line_numbers(spark, tmp_path):
-    source = pq.read_table(os.path.join(data_dir("sf0.001"), "observation_ndjson.parquet")).to_pylist()
-    folder = tmp_path / "export"
-    folder.mkdir()
-    written = {}
-    for shard in range(2):
-        lines = [r["line"] for r in source if r["line_no"] % 2 == shard]
-        name = f"Observation.{shard:03d}.ndjson"
-        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
-        written[name] = lines
-    # An export log next to the resource files must not enter the scan (made-up content).
-    (folder / "log.ndjson").write_text('{"exportId":"x","eventId":"kickoff"}\n', encoding="utf-8")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+# Made-up lines: other line ends inside a line, blank and broken ones, and white space that must stay.
+LINES = ['{"id": "a"}\r', "", "  ", '{"id": "b",\r"x": 1}', "{broken", "\u2028 é \u0085", '{"id": "c"}  ']
+
+
+def _landed(rows):
+    return {(r.resource_type, r.export_id, r.file_name, r.line_no): (r.exported_at.isoformat(), r.line) for r in rows}
+
+
+def test_export_folders_land_line_by_line(spark, tmp_path):
+    exports = {"bx 1+%41": "2024-01-01T00:00:00", "bx-2": "2024-01-15T00:00:00"}
+    expected = {}
+
+    def add(export, file_name, lines, end="\n"):
+        (tmp_path / "in" / export).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / export / file_name).write_bytes(("\n".join(lines) + end).encode())
+        kind = file_name.split(".")[0]
+        if kind in ("Patient", "Observation"):
+            expected.update({(kind, export, file_name, i): (exports[export], line) for i, line in enumerate(lines, 1)})
+
+    def land():
+        times = spark.createDataFrame(list(exports.items()), "export_id string, at string").selectExpr(
+            "export_id", "cast(at as timestamp) exported_at")
+        return land_export_folder(spark, str(tmp_path / "in"), times, str(tmp_path / "out")).collect()
+
+    add("bx 1+%41", "Patient.000.ndjson", LINES * 30)
+    add("bx 1+%41", "Patient.001.ndjson", LINES, end="")
+    add("bx 1+%41", "log.ndjson", ["{}"])
+    add("bx 1+%41", "AllergyIntolerance.000.ndjson", LINES)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    spark.conf.set("spark.sql.files.openCostInBytes", "10")
     try:
-        rows = read_ndjson_export(spark, str(folder), "Observation", "bx-test", "2024-01-01T00:00:00Z").collect()
+        first = land()
+        assert _landed(first) == expected and len(first) == len(expected)
+        assert sorted(land()) == sorted(first)
+        add("bx-2", "Patient.000.ndjson", LINES)
+        add("bx-2", "Observation.000.ndjson", LINES * 5)
+        both = land()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    got = {(r.file_name, r.line_no): r.line for r in rows}
-    want = {(name, i + 1): line for name, lines in written.items() for i, line in enumerate(lines)}
-    assert got == want
-    assert len({r.line_id for r in rows}) == len(rows)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert _landed(both) == expected and len(both) == len(expected) and set(first) < set(both)
+    for kind in ("Patient", "Observation"):
+        ids = [r.line_id for r in sorted(both, key=lambda r: (r.exported_at, r.file_name, r.line_no)) if r.resource_type == kind]
+        assert ids == sorted(set(ids))
+    assert load.loaded(spark, str(tmp_path / "out"), "Patient").count() == 3
+    (tmp_path / "in" / "bx-3").mkdir()
+    (tmp_path / "in" / "bx-3" / "Patient.000.ndjson").write_text("{}\n")
+    with pytest.raises(ValueError, match="bx-3"):
+        land()
+
+
+def test_clean_resources_land_as_they_were(spark, tmp_path):
+    """What one job writes as NDJSON, another lands as the same documents."""
+    base = data_dir("sf0.001")
+    written = publishing.clean_ndjson_export(spark, base, str(tmp_path / "clean")).collect()
+    for kind in RESOURCE_TYPES:
+        (tmp_path / "in" / "run").mkdir(parents=True, exist_ok=True)
+        for i, part in enumerate(sorted((tmp_path / "clean" / f"resource_type={kind}").glob("part-*"))):
+            (tmp_path / "in" / "run" / f"{kind}.{i:03d}.ndjson").write_bytes(part.read_bytes())
+    exports = spark.sql("select 'run' export_id, timestamp'2024-01-01' exported_at")
+    land_export_folder(spark, str(tmp_path / "in"), exports, str(tmp_path / "out"))
+    again = publishing.current_resources(spark, str(tmp_path / "out")).collect()
+    assert written and sorted(map(tuple, again)) == sorted(map(tuple, written))
 
 
 def test_failed_refresh_leaves_previous_version_readable(spark, tmp_path):
