@@ -16,6 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 
@@ -84,6 +85,12 @@ def read_published(spark: SparkSession, table_dir: str, fmt: str = "parquet") ->
     return spark.read.format(fmt).load(f"{table_dir.rstrip('/')}/{version}")
 
 
+def read_all_versions(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
+    """The rows of all committed versions: a table to which every run adds its own rows."""
+    folders = [f"{table_dir.rstrip('/')}/{version}" for version in sorted(committed_versions(spark, table_dir))]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def write_ndjson(df: DataFrame, folder: str, line_column: str = "line",
                  partition_by: str | None = None) -> None:
     """Write one text line per row (UTF-8 NDJSON), optionally one folder per value of a column."""

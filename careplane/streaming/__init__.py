@@ -1,8 +1,5 @@
 """Structured Streaming jobs over landed export lines.
 
-Lines stream in from the landing tables. A keyed state per resource keeps the
-landing position of its current version; a line only replaces it when it
-landed later, so re-sent and out-of-order lines never count twice. Changes
-are folded into output tables in ``foreachBatch``, one version per micro-batch
-named after the batch id, which makes a replayed batch a no-op.
+Lines stream in from the landing tables. A line replaces the stored version of its resource only if it landed
+later, so re-sent and out-of-order lines never count twice, and a replayed micro-batch changes nothing.
 """

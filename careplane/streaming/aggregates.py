@@ -1,74 +1,42 @@
-"""Incremental aggregates kept current as observation and immunization lines stream in.
+"""Aggregates kept current as observation and immunization lines stream in.
 
-Each job turns lines into keyed changes (see :mod:`careplane.streaming.upserts`)
-and folds every micro-batch into a published output table: the previous version
-plus the batch's net changes. A version is named after its batch id and is
-skipped if already committed, so restarts neither lose nor double count lines.
-Late rows need no watermark: counts are keyed by resource, not by time window,
-so a months-late line simply updates its day.
+Each job streams lines into a log of narrow contributions: the few values of a line that the aggregate needs,
+with the line's place. The log is a plain file sink, so it holds every line exactly once across restarts and the
+stream keeps no state. An aggregate reads the latest contribution per resource, so superseded versions never
+count, and a line that is months late simply updates its day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, TimestampType
 
 from careplane.functions import json as J
 from careplane.functions.codes import INFLUENZA_CODES, INFLUENZA_TERM, VITAL_SIGNS_CATEGORY, is_influenza
 from careplane.functions.references import warehouse_patient_id
 from careplane.functions.times import iso_instant, utc_date
+from careplane.operators.latest import latest_per_key
 from careplane.plans.lines import classify
-from careplane.plans.load import kept_lines
+from careplane.plans.load import FIRST_CATEGORY, kept_lines
 from careplane.session import job_dir
-from careplane.sources.sinks import current_version, is_committed, publish, read_published
+from careplane.sources.sinks import publish, read_published
 from careplane.streaming.ingest import landing_stream
-from careplane.streaming.upserts import keyed_changes
 
 
-def fact_lines(lines: DataFrame, resource_type: str) -> DataFrame:
-    """Streamed lines a load would keep, with id, patient_id and the parsed document."""
-    kept = kept_lines(classify(lines), resource_type)
-    return kept.select("resource_type", F.col("doc_id").alias("id"), "line_id", "exported_at", "doc",
-                       warehouse_patient_id(F.col("patient_reference")).alias("patient_id"))
+def current_contributions(lines: DataFrame, resource_type: str, state_dir: str, **values: Column) -> DataFrame:
+    """Stream landed lines into the log in ``state_dir``; return id, patient_id and ``values`` of every current resource.
 
-
-def batch_version(batch_id: int) -> str:
-    """Version prefix of a table written for one micro-batch (sorts by batch id)."""
-    return f"b{batch_id:012d}"
-
-
-def run_folding(changes: DataFrame, state_dir: str, fold: Callable[[DataFrame, str], None]) -> None:
-    """Run a change stream to the end of the landed input, folding each batch once."""
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        fold(batch, batch_version(batch_id))
-
-    query = changes.writeStream.foreachBatch(each_batch) \
-        .option("checkpointLocation", f"{state_dir}/checkpoint") \
-        .outputMode("update").trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def counting_fold(table_dir: str, keys: Sequence[str], value: str, out_name: str) -> Callable[[DataFrame, str], None]:
-    """Fold a batch of changes into a count table: previous counts plus the sum of op * value.
-
-    A batch already committed (a replay after a restart) is skipped.
+    ``values`` are read from the parsed ``doc`` of each line that a load would keep.
     """
-
-    def fold(batch: DataFrame, version: str) -> None:
-        spark = batch.sparkSession
-        if is_committed(spark, table_dir, version):
-            return
-        deltas = batch.groupBy(*keys).agg(F.sum(F.col("op") * F.col(value)).alias(out_name))
-        previous = read_published(spark, table_dir) if current_version(spark, table_dir) else None
-        merged = deltas if previous is None else previous.unionByName(deltas)
-        totals = merged.groupBy(*keys).agg(F.sum(out_name).cast("bigint").alias(out_name)) \
-            .where(F.col(out_name) > 0)
-        publish(totals, table_dir, prefix=version)
-
-    return fold
+    kept = kept_lines(classify(lines), resource_type).select(
+        F.col("doc_id").alias("id"), warehouse_patient_id(F.col("patient_reference")).alias("patient_id"),
+        *[value.alias(name) for name, value in values.items()], "exported_at", "line_id")
+    log = f"{state_dir}/contributions"
+    kept.writeStream.format("parquet").option("path", log).option("checkpointLocation", f"{state_dir}/checkpoint") \
+        .trigger(availableNow=True).start().awaitTermination()
+    return latest_per_key(lines.sparkSession.read.schema(kept.schema).parquet(log), ["id"], ["exported_at", "line_id"])
 
 
 def streaming_vital_sign_counts(spark: SparkSession, base_dir: str, state_dir: str | None = None,
@@ -76,77 +44,29 @@ def streaming_vital_sign_counts(spark: SparkSession, base_dir: str, state_dir: s
                                 category: str = VITAL_SIGNS_CATEGORY) -> DataFrame:
     """Per patient id (known or not), vital-sign observations among current versions."""
     folder = state_dir or job_dir(spark, "stream_vital_counts", base_dir)
-    facts = fact_lines(landing_stream(spark, base_dir, "Observation", max_files_per_trigger), "Observation")
-    contributions = facts.select(
-        "resource_type", "id", "line_id", "exported_at", "patient_id",
-        F.coalesce(J.vstr("doc", "$.category[0].coding[0].code") == category, F.lit(False))
-        .cast("int").alias("vital"))
-    payload = [StructField("patient_id", StringType()), StructField("vital", IntegerType())]
-    changes = keyed_changes(contributions, payload)
-    run_folding(changes, folder, counting_fold(f"{folder}/counts", ["patient_id"], "vital", "vital_signs"))
+    lines = landing_stream(spark, base_dir, "Observation", max_files_per_trigger)
+    current = current_contributions(lines, "Observation", folder, category=J.vstr("doc", FIRST_CATEGORY))
+    publish(current.where(F.col("category") == category).groupBy("patient_id").agg(F.count("*").alias("vital_signs")), f"{folder}/counts")
     return read_published(spark, f"{folder}/counts")
 
 
 def streaming_daily_observation_counts(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC day and first category, current observations with a time; late lines included."""
-    folder = state_dir or job_dir(spark, "stream_daily_counts", base_dir)
-    facts = fact_lines(landing_stream(spark, base_dir, "Observation", max_files_per_trigger), "Observation")
-    texts = facts.select("resource_type", "id", "line_id", "exported_at",
-                         J.vstr("doc", "$.category[0].coding[0].code").alias("category"),
-                         J.vstr("doc", "$.effectiveDateTime").alias("_time"))
-    contributions = texts.select(
-        "resource_type", "id", "line_id", "exported_at", "category",
-        utc_date(iso_instant("_time", "effectiveDateTime")).alias("day"),
-        F.col("_time").isNotNull().cast("int").alias("dated"))
-    payload = [StructField("day", DateType()), StructField("category", StringType()),
-               StructField("dated", IntegerType())]
-    changes = keyed_changes(contributions, payload)
-    run_folding(changes, folder, counting_fold(f"{folder}/counts", ["day", "category"], "dated",
-                                               "observations"))
-    return read_published(spark, f"{folder}/counts")
+    lines = landing_stream(spark, base_dir, "Observation", max_files_per_trigger)
+    current = current_contributions(lines, "Observation", state_dir or job_dir(spark, "stream_daily_counts", base_dir),
+                                    category=J.vstr("doc", FIRST_CATEGORY), time=J.vstr("doc", "$.effectiveDateTime"))
+    return (current.where("time is not null").groupBy(utc_date(iso_instant("time", "effectiveDateTime")).alias("day"), "category")
+            .agg(F.count("*").alias("observations")))
 
 
 def streaming_influenza_cohort(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                                max_files_per_trigger: int | None = None,
                                codes: Sequence[str] = INFLUENZA_CODES, term: str = INFLUENZA_TERM) -> DataFrame:
-    """Influenza-vaccinated patient ids among current versions, with their first dated dose.
-
-    The fold keeps the current influenza rows (a small share of all
-    immunizations) so that the earliest dose survives a retraction, which a
-    running minimum could not.
-    """
-    folder = state_dir or job_dir(spark, "stream_flu_cohort", base_dir)
-    facts = fact_lines(landing_stream(spark, base_dir, "Immunization", max_files_per_trigger), "Immunization")
-    doc = "doc"
-    texts = facts.select(
-        "resource_type", "id", "line_id", "exported_at", "patient_id",
-        J.vstr(doc, "$.vaccineCode.coding[0].display").alias("_display"),
-        J.vstr(doc, "$.vaccineCode.coding[0].code").alias("_code"),
-        J.vstr(doc, "$.occurrenceDateTime").alias("_time"))
-    contributions = texts.select(
-        "resource_type", "id", "line_id", "exported_at", "patient_id",
-        is_influenza(F.col("_display"), F.col("_code"), codes, term).cast("int").alias("flu"),
-        iso_instant("_time", "occurrenceDateTime").alias("occurrence_at"))
-    payload = [StructField("patient_id", StringType()), StructField("flu", IntegerType()),
-               StructField("occurrence_at", TimestampType())]
-    changes = keyed_changes(contributions, payload)
-    rows_dir, cohort_dir = f"{folder}/flu_rows", f"{folder}/cohort"
-
-    def fold(batch: DataFrame, version: str) -> None:
-        session = batch.sparkSession
-        if is_committed(session, cohort_dir, version):
-            return
-        previous = read_published(session, rows_dir) if current_version(session, rows_dir) else None
-        changed = batch.select("id").distinct()
-        added = batch.where((F.col("op") == 1) & (F.col("flu") == 1)).select("id", "patient_id", "occurrence_at")
-        kept = added if previous is None else \
-            previous.join(changed, "id", "left_anti").unionByName(added)
-        if not is_committed(session, rows_dir, version):
-            publish(kept, rows_dir, prefix=version)
-        rows = read_published(session, rows_dir)
-        cohort = rows.groupBy("patient_id").agg(F.min("occurrence_at").alias("first_flu_at"))
-        publish(cohort, cohort_dir, prefix=version)
-
-    run_folding(changes, folder, fold)
-    return read_published(spark, cohort_dir)
+    """Influenza-vaccinated patient ids among current versions, with their first dated dose."""
+    lines = landing_stream(spark, base_dir, "Immunization", max_files_per_trigger)
+    influenza = is_influenza(J.vstr("doc", "$.vaccineCode.coding[0].display"), J.vstr("doc", "$.vaccineCode.coding[0].code"), codes, term)
+    current = current_contributions(lines, "Immunization", state_dir or job_dir(spark, "stream_flu_cohort", base_dir),
+                                    influenza=influenza, time=J.vstr("doc", "$.occurrenceDateTime"))
+    return (current.where("influenza").groupBy("patient_id")
+            .agg(F.min(iso_instant("time", "occurrenceDateTime")).alias("first_flu_at")))

@@ -1,31 +1,21 @@
-"""Stream landed lines into raw tables with upsert semantics, surviving restarts.
+"""Stream landed lines into the raw tables, surviving restarts.
 
-Two streaming queries share the landing stream: one appends invalid lines to a
-quarantine folder (file sink, exactly once), the other appends each batch's
-upserts to an upsert log: per (resource_type, id) the batch's latest line, found
-with the same map-side ``max_by`` aggregate as the batch load. The raw table is
-the log read with "latest per id wins", so it equals a full load whatever the
-batch sizes. No per-key state is needed: a replayed batch writes the same
-upserts again, which the read collapses, and source progress is checkpointed.
+Each resource type is a stream of its own. Its micro-batches go through the same merge as a batch load (see
+:mod:`careplane.plans.merge`), so the raw tables equal a full load whatever the batch sizes. A batch that is replayed
+after a failure changes nothing, and no state is kept outside the tables.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from careplane.functions import json as J
-from careplane.operators.latest import latest_per_key
-from careplane.plans.lines import classify
-from careplane.plans.load import kept_lines
+from careplane.plans.merge import kept_places, merge_lines
 from careplane.session import job_dir, prepare
-from careplane.sources.sinks import current_version, publish, read_published
-from careplane.sources.landing import LANDING_TABLES, RESOURCE_TYPES
-
-LANDING_SCHEMA = ("line_id bigint, export_id string, file_name string, line_no int, "
-                  "exported_at timestamp, line string")
+from careplane.sources.landing import LANDING_SCHEMA, LANDING_TABLES, RESOURCE_TYPES
 
 
 def landing_stream(spark: SparkSession, base_dir: str, resource_type: str,
@@ -39,99 +29,21 @@ def landing_stream(spark: SparkSession, base_dir: str, resource_type: str,
     return reader.parquet(f"{base_dir.rstrip('/')}/{LANDING_TABLES[resource_type]}*.parquet").select(F.lit(resource_type).alias("resource_type"), "*")
 
 
-def _all_types(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    streams = [landing_stream(spark, base_dir, rtype, max_files_per_trigger) for rtype in RESOURCE_TYPES]
-    result = streams[0]
-    for stream in streams[1:]:
-        result = result.unionByName(stream)
-    return result
-
-
-def upsert_candidates(lines: DataFrame) -> DataFrame:
-    """Ok lines (facts with a string reference) as (resource_type, id, line_id, exported_at, payload)."""
-    frames = []
-    for rtype in RESOURCE_TYPES:
-        classified = classify(lines.where(F.col("resource_type") == rtype))
-        frames.append(kept_lines(classified, rtype).select(
-            "resource_type", F.col("doc_id").alias("id"), "line_id", "exported_at", "export_id",
-            "patient_reference", F.col("text").alias("resource")))
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
-
-
-def run_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str,
-                   max_files_per_trigger: int | None = None) -> None:
-    """Run (or resume) the ingest until the landed lines are consumed."""
-    lines = _all_types(spark, base_dir, max_files_per_trigger)
-    invalid = classify(lines).where(F.col("status").isin(J.STATUS_INVALID, J.STATUS_NOT_OBJECT)).select(
-        "resource_type", "export_id", "file_name", "line_no", "line_id", F.col("status").alias("reason"))
-    quarantine = invalid.writeStream.format("parquet") \
-        .option("checkpointLocation", f"{state_dir}/checkpoints/quarantine") \
-        .option("path", f"{state_dir}/quarantine").trigger(availableNow=True).start()
-
-    candidates = upsert_candidates(lines).select(
-        "resource_type", "id", "line_id", F.unix_micros("exported_at").alias("exported_us"),
-        "patient_reference", "resource")
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each attempt writes a folder of its own; a replayed batch adds the same
-        # upserts again, which the latest-per-id read collapses.
-        latest = latest_per_key(batch, ["resource_type", "id"], ["exported_us", "line_id"])
-        latest.write.mode("errorifexists") \
-            .parquet(f"{state_dir}/upserts/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
-
-    upserts = candidates.writeStream.foreachBatch(append_batch) \
-        .option("checkpointLocation", f"{state_dir}/checkpoints/upserts") \
-        .trigger(availableNow=True).start()
-    quarantine.awaitTermination()
-    upserts.awaitTermination()
-
-
-UPSERT_COLUMNS = ("resource_type", "id", "line_id", "exported_us", "patient_reference", "resource")
-
-
-def _current_upserts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Latest upsert per (resource_type, id): the last compaction plus the batches after it.
-
-    Batch folders are partitions (``batch=<id>``), so batches already folded
-    into the compaction are pruned from the scan rather than read again.
-    """
-    compacted_dir = f"{state_dir}/compacted"
-    version = current_version(spark, compacted_dir)
-    log = spark.read.parquet(f"{state_dir}/upserts")
-    if version is not None:
-        covered = int(version.split("-")[0][1:])
-        log = log.where(F.col("batch") > covered)
-        log = read_published(spark, compacted_dir).select(*UPSERT_COLUMNS).unionByName(
-            log.select(*UPSERT_COLUMNS))
-    return latest_per_key(log.select(*UPSERT_COLUMNS), ["resource_type", "id"], ["exported_us", "line_id"])
-
-
-def compact_upserts(spark: SparkSession, state_dir: str) -> None:
-    """Fold the upsert log into one published table covering every batch so far.
-
-    Later reads scan this table and the batches after it only. Old batch
-    folders are left in place; they are simply no longer read.
-    """
-    batches = spark.read.parquet(f"{state_dir}/upserts").agg(F.max("batch").alias("b")).first()["b"]
-    if batches is None:
-        return
-    publish(_current_upserts(spark, state_dir), f"{state_dir}/compacted", prefix=f"b{int(batches):012d}")
-
+def start_batches(lines: DataFrame, checkpoint_dir: str, each: Callable[[DataFrame], None]) -> StreamingQuery:
+    """Start a stream that hands every micro-batch of the landed lines to ``each`` and then ends."""
+    def run(batch: DataFrame, _: int) -> None:
+        prepare(batch.sparkSession)
+        each(batch)
 
-def raw_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current version of every ingested resource: latest upsert per (resource_type, id)."""
-    current = _current_upserts(spark, state_dir)
-    return current.select("resource_type", "id", "line_id",
-                          F.timestamp_micros("exported_us").alias("exported_at"),
-                          "patient_reference", "resource")
+    return lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 
 
 def streaming_raw_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the landed lines as a stream; return (resource_type, id, line_id, exported_at)."""
+    """Ingest the landed lines as streams; return (resource_type, id, line_id, exported_at)."""
     folder = state_dir or job_dir(spark, "stream_raw", base_dir)
-    run_raw_ingest(spark, base_dir, folder, max_files_per_trigger)
-    return raw_state(spark, folder).select("resource_type", "id", "line_id", "exported_at")
+    running = [start_batches(landing_stream(spark, base_dir, rtype, max_files_per_trigger), f"{folder}/checkpoints/{rtype}",
+                             lambda batch, rtype=rtype: merge_lines(batch, rtype, folder)) for rtype in RESOURCE_TYPES]
+    for query in running:
+        query.awaitTermination()
+    return kept_places(spark, folder)

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from careplane.plans import load, marts, staging
+from careplane.plans import load, marts, merge, staging, warehouse
 from careplane.plans.merge import apply_exports
+from careplane.sources import buckets
+from careplane.sources.landing import RESOURCE_TYPES
 from careplane.streaming import aggregates, ingest
 from paths import data_dir
 
@@ -108,13 +110,36 @@ def test_default_state_is_kept_per_landing_folder(spark):
         assert merged == _full_load(spark, base), name
 
 
-def test_stream_raw_ingest_after_compaction(spark, split_landing, tmp_path):
-    state = str(tmp_path / "raw_compacted")
-    full = _full_load(spark, data_dir("sf0.001"))
-    ingest.streaming_raw_ingest(spark, split_landing, state, 1)
-    ingest.compact_upserts(spark, state)
-    again = _rows(ingest.streaming_raw_ingest(spark, split_landing, state, 1),
-                  "resource_type", "id", "line_id", "exported_at")
-    assert again == full
-    ingest.compact_upserts(spark, state)
-    assert _rows(ingest.raw_state(spark, state), "resource_type", "id", "line_id", "exported_at") == full
+def _documents(spark, folder, read):
+    return {rtype: sorted(map(tuple, read(spark, folder, rtype).collect())) for rtype in RESOURCE_TYPES}
+
+
+def test_merged_and_streamed_documents_equal_a_full_load(spark, split_landing, tmp_path):
+    base = data_dir("sf0.001")
+    warehouse.load_export(spark, base, str(tmp_path / "full"))
+    merge.apply_exports(spark, base, str(tmp_path / "merged"))
+    ingest.streaming_raw_ingest(spark, split_landing, str(tmp_path / "streamed"), 2)
+    full = _documents(spark, str(tmp_path / "full"), warehouse.loaded_raw_table)
+    assert all(full.values())
+    for name in ("merged", "streamed"):
+        assert _documents(spark, str(tmp_path / name), merge.merged_raw_table) == full
+    models = warehouse.build_models(spark, str(tmp_path / "merged"), merge.merged_raw_table)
+    assert _rows(models["mart_patient_profile"], *marts.PROFILE_COLUMNS) == _rows(marts.mart_patient_profile(spark, base), *marts.PROFILE_COLUMNS)
+
+
+def test_an_update_rewrites_only_its_buckets(spark, tmp_path):
+    table = str(tmp_path / "table")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+
+    def put(*rows):
+        buckets.upsert(spark.createDataFrame(rows, "id string, at int, value string"), table, "id", ["at"])
+        return {tuple(r) for r in buckets.read_buckets(spark, table, "id string, at int, value string").collect()}
+
+    assert put(*[(f"r{i}", 1, "old") for i in range(200)]) == {(f"r{i}", 1, "old") for i in range(200)}
+    before = buckets.bucket_folders(spark, table)
+    after_one = put(("r5", 2, "new"), ("r6", 0, "late"))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert after_one == {(f"r{i}", 1, "old") for i in range(200) if i != 5} | {("r5", 2, "new")}
+    changed = {b for b, folder in buckets.bucket_folders(spark, table).items() if folder != before[b]}
+    assert 1 <= len(changed) <= 2 < len(before)
+    assert put(("r5", 2, "new")) == after_one

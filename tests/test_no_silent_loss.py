@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from careplane.functions.times import iso_date, iso_instant
 from careplane.plans import warehouse
 from careplane.plans.lines import classified_lines
-from careplane.plans.merge import apply_exports
+from careplane.plans.merge import apply_exports, quarantined_lines
 from careplane.session import job_dir
 from careplane.sources import sinks
 from careplane.sources.landing import LANDING_TABLES
@@ -52,7 +52,7 @@ def test_later_lines_of_an_applied_export_and_a_lasting_quarantine(spark, tmp_pa
     land(spark, base, ['{"id":"b"}', '{"id":"a"}'], first=3)
     for _ in range(2):
         assert {(r.id, r.line_id) for r in apply_exports(spark, base, state).collect()} == {("a", 4), ("b", 3)}
-        assert sinks.read_published(spark, f"{state}/quarantine").count() == 1
+        assert quarantined_lines(spark, state).count() == 1
 
 
 def test_streams_read_tables_stored_as_folders(spark, tmp_path):
