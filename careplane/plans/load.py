@@ -64,16 +64,23 @@ def loaded(spark: SparkSession, base_dir: str, resource_type: str) -> DataFrame:
     return evaluated_once(current.withColumn("doc", J.parsed("resource")))
 
 
+def kept_fields(lines: DataFrame, resource_type: str, *fields: Column | str) -> DataFrame:
+    """id, patient_reference, ``fields``, exported_at and line_id of every landed line that a load keeps.
+
+    Fields are read from the one parse (``doc``) of each line, or are ``resource``, the document's text.
+    """
+    kept = kept_lines(classify(lines), resource_type)
+    return kept.withColumnsRenamed({"doc_id": "id", "text": "resource"}).select(
+        "id", "patient_reference", *fields, "exported_at", "line_id")
+
+
 def current_fields(spark: SparkSession, base_dir: str, resource_type: str, *fields: Column | str) -> DataFrame:
     """id, patient_reference and ``fields`` of the current version of every loaded resource.
 
-    Fields are read from the first parse (``doc``) of each line, or are ``resource``, the
-    document's text. Only they are shuffled to find the current version, so analyses of a few
-    short fields never move or sort whole documents.
+    Only the fields are shuffled to find the current version, so analyses of a few short fields
+    never move or sort whole documents.
     """
-    kept = kept_lines(classify(landed_lines(spark, base_dir, resource_type)), resource_type)
-    rows = kept.withColumnsRenamed({"doc_id": "id", "text": "resource"}).select(
-        "id", "patient_reference", *fields, "exported_at", "line_id")
+    rows = kept_fields(landed_lines(spark, base_dir, resource_type), resource_type, *fields)
     return latest_per_key(rows, ["id"], ["exported_at", "line_id"]).drop("exported_at", "line_id")
 
 
