@@ -158,14 +158,12 @@ def version_history(ok: DataFrame) -> DataFrame:
     Each version keeps its first line, a validity period that ends where the
     next version starts, and the meta.versionId / meta.lastUpdated it carries.
     """
-    keyed = ok.select("resource_type", F.col("doc_id").alias("id"), "line_id", "exported_at", "text", "doc")
+    # Texts compare by digest, so the windows sort short rows.
+    keyed = ok.select("resource_type", F.col("doc_id").alias("id"), "line_id", "exported_at", F.sha2("text", 256).alias("_digest"),
+                      J.vtext("doc", "$.meta.versionId").alias("version_id"), J.vstr("doc", "$.meta.lastUpdated").alias("_last_updated"))
     per_id = Window.partitionBy("resource_type", "id").orderBy("exported_at", "line_id")
-    marked = keyed.withColumn("_changed", F.coalesce(
-        F.col("text") != F.lag("text").over(per_id), F.lit(True)))
-    starts = marked.where("_changed").select(
-        "resource_type", "id", "line_id", F.col("exported_at").alias("valid_from"),
-        J.vtext("doc", "$.meta.versionId").alias("version_id"),
-        J.vstr("doc", "$.meta.lastUpdated").alias("_last_updated"))
+    marked = keyed.withColumn("_changed", F.coalesce(F.col("_digest") != F.lag("_digest").over(per_id), F.lit(True)))
+    starts = marked.where("_changed").withColumnRenamed("exported_at", "valid_from").drop("_digest", "_changed")
     versions = starts.withColumn("version_no", F.row_number().over(
         Window.partitionBy("resource_type", "id").orderBy("valid_from", "line_id")).cast("int"))
     versions = versions.withColumn("valid_to", F.lead("valid_from").over(
