@@ -25,6 +25,8 @@ PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Words that a task remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
+#: New words that the library encodes as one text.
+WORDS_AT_ONCE = 10_000
 #: A space that can share a piece with the white space after it, or that ends the text.
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD = re.compile(r" ?[^ ]+")
@@ -154,7 +156,7 @@ def library_encoder(definition: str) -> WordEncoder:
     specials = special_tokens(json.loads(definition))
     mark, end = next(iter(specials.items()))
 
-    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_marked(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The library's fast form returns ids alone, so a special token, which no word holds, ends each word.
         marked = [mark] * (2 * len(words))
         marked[::2] = words
@@ -163,6 +165,24 @@ def library_encoder(definition: str) -> WordEncoder:
         ends = np.flatnonzero(ids == end)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
+    # A byte-level vocabulary writes each byte of a token as one character.
+    bytes_of = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+        bytes_of[number] = len(token)
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words with a leading space make one text, which is much faster; byte counts tell where each word ends."""
+        spaced = np.fromiter((word[:1] == " " and not word[1:2].isspace() and len(word) > 1 for word in words), bool, len(words))
+        text = [word for word, one in zip(words, spaced.tolist(), strict=True) if one]
+        encoded = tokenizer.encode_batch_fast(["".join(text[i:i + WORDS_AT_ONCE]) for i in range(0, len(text), WORDS_AT_ONCE)], add_special_tokens=False)
+        ids = np.concatenate([np.empty(0, np.int32), *(np.array(part.ids, np.int32) for part in encoded)])
+        ends = np.searchsorted(np.cumsum(bytes_of[ids]), np.cumsum(pc.binary_length(pa.array(text, pa.string())).to_numpy()))
+        other, other_sizes = encode_marked([word for word, one in zip(words, spaced.tolist(), strict=True) if not one])
+        sizes, starts = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        sizes[spaced], sizes[~spaced] = np.diff(ends, prepend=-1), other_sizes
+        starts[spaced], starts[~spaced] = ends + 1 - sizes[spaced], len(ids) + np.cumsum(other_sizes) - other_sizes
+        return np.concatenate([ids, other])[ragged(starts, sizes)], sizes
+
     return WordEncoder(encode_words, specials)
 
 
