@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careplane.functions import json as J
+from careplane.functions.codes import VITAL_SIGNS_CATEGORY
+from careplane.functions.times import utc_month
 from careplane.plans.load import current_fields
 from careplane.plans.staging import staged, stg_patient, with_patient_id
-from careplane.session import job_dir
+from careplane.session import job_dir, work_dir
 from careplane.sources.sinks import publish, read_published
 
 #: Where each fact type's concepts stand in its documents.
@@ -70,7 +72,7 @@ def measurements(spark: SparkSession, base_dir: str) -> DataFrame:
                         lambda c, i: _measured(i + 1, c, F.try_variant_get(c, "$.valueQuantity", "variant")))
     values = F.filter(F.concat(own, F.coalesce(parts, F.filter(own, lambda _: F.lit(False)))), lambda m: m["value"].isNotNull())
     rows = with_patient_id(staged(spark, base_dir, "Observation", keep=(values.alias("measured"),)))
-    return rows.select("observation_id", "patient_id", "effective_at", "status", F.inline("measured"))
+    return rows.select("observation_id", "patient_id", "category", "effective_at", "status", F.inline("measured"))
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,3 +149,33 @@ def lab_reports_with_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.join(results, "diagnostic_report_id", "left").withColumn("results", F.coalesce("results", F.array().cast(shape))).select(
         "diagnostic_report_id", "patient_id", "code", "effective_at", "results",
         (F.size("listed") - F.size("results")).cast("bigint").alias("unresolved"))
+
+
+def report_vital_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each report, the patient's last value of every vital sign measured until then, however long before.
+
+    The search runs within a month first, and goes back to the best of earlier months only where a month has none.
+    So the measurements of a patient who has very many are spread over tasks by month.
+    """
+    work_dir(spark)
+    patients = staged(spark, base_dir, "Patient").select("patient_id").checkpoint()
+    series = ["patient_id", "vital_code"]
+    # Compared field by field, the smallest is the latest measurement; then the smallest ids.
+    measure = F.struct((-F.unix_micros("effective_at")).alias("minus"), "observation_id", "component_no", "effective_at", "value", "unit")
+    vitals = (measurements(spark, base_dir).where((F.col("category") == VITAL_SIGNS_CATEGORY) & F.col("code").isNotNull() & F.col("effective_at").isNotNull())
+              .join(patients, "patient_id", "left_semi")
+              .select("patient_id", F.col("code").alias("vital_code"), F.col("effective_at").alias("at"), measure.alias("measure"))
+              .withColumn("month", utc_month(F.col("at"))).checkpoint())
+    reports = with_patient_id(staged(spark, base_dir, "DiagnosticReport")).where("effective_at is not null").select(
+        "diagnostic_report_id", "patient_id", F.col("effective_at").alias("at"))
+    # One row per report and code that its patient has.
+    asked = reports.join(vitals.select(*series).distinct(), "patient_id").withColumn("month", utc_month(F.col("at")))
+    until_then = Window.partitionBy(*series, "month").orderBy("at")
+    within = asked.unionByName(vitals, allowMissingColumns=True).withColumn("found", F.min("measure").over(until_then)).where("diagnostic_report_id is not null")
+    months = vitals.groupBy(*series, "month").agg(F.min("measure").alias("best"))
+    months = asked.select(*series, "month").distinct().join(months, [*series, "month"], "full")
+    before = Window.partitionBy(*series).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    found = within.join(months.select(*series, "month", F.min("best").over(before).alias("earlier")), [*series, "month"])
+    return found.withColumn("found", F.coalesce("found", "earlier")).where("found is not null").select(
+        "diagnostic_report_id", "vital_code", "patient_id", F.col("at").alias("report_at"), F.col("found.observation_id").alias("observation_id"),
+        F.col("found.effective_at").alias("measured_at"), F.col("found.value").alias("value"), F.col("found.unit").alias("unit"))

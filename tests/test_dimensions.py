@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import bruteforce as bf
-from careplane.plans import dimensions, load, privacy, staging
+from careplane.plans import dimensions, load, privacy, staging, vaccines
 from careplane.sources.landing import LANDING_TABLES, read_table
 from careplane.sources.sinks import read_published
 from test_analyses import keyed, naive
@@ -80,6 +80,46 @@ def test_lab_reports_with_results(spark, base):
     assert expected and found == expected
 
 
+def test_report_vital_context(spark, base):
+    patients, measured, expected = bf.stg_patient(base), defaultdict(list), {}
+    for key, row in bf.stg_observation(base).items():
+        parts = row["doc"].get("component")
+        for place, holder in enumerate([row["doc"], *(parts if isinstance(parts, list) else [])]):
+            value, code = number(bf.get(holder, "valueQuantity", "value")), bf.get_str(holder, "code", "coding", 0, "code")
+            if None not in (value, code, row["effective_at"]) and row["category"] == "vital-signs":
+                measured[bf.split_id(row["patient_reference"]), code].append(
+                    (row["effective_at"], key, place, value, bf.get_str(holder, "valueQuantity", "unit")))
+    for key, row in bf.stg_report(base).items():
+        for (patient, code), values in measured.items():
+            if patient == bf.split_id(row["patient_reference"]) and patient in patients and row["effective_at"]:
+                until = [v for v in values if v[0] <= row["effective_at"]]
+                if until:
+                    latest = max(v[0] for v in until)
+                    at, observation, _, value, unit = min((v for v in until if v[0] == latest), key=lambda v: v[1:3])
+                    expected[key, code] = (patient, row["effective_at"], observation, at, value, unit)
+    found = dimensions.report_vital_context(spark, base)
+    assert expected and keyed(found, ["diagnostic_report_id", "vital_code"], found.columns[2:]) == expected
+
+
+def test_vaccine_series_schedule_check(spark, base):
+    least, series, expected = {}, defaultdict(list), {}
+    for r in bf.read_rows(base, "dose_intervals"):
+        if None not in (r["cvx_code"], r["dose_number"], r["min_interval_days"]):
+            least[r["cvx_code"], r["dose_number"]] = max(r["min_interval_days"], least.get((r["cvx_code"], r["dose_number"]), 0))
+    for key, r in bf.stg_immunization(base).items():
+        patient = bf.split_id(r["patient_reference"])
+        if patient and r["cvx_code"] is not None and r["occurrence_at"] and r["status"] not in ("not-done", "entered-in-error"):
+            series[patient, r["cvx_code"]].append((r["occurrence_at"], key))
+    for (patient, code), doses in series.items():
+        doses.sort()
+        for n, ((before, previous), (at, key)) in enumerate(zip(doses, doses[1:], strict=False), 2):
+            days = (at.date() - before.date()).days
+            if days < least.get((code, n), 0):
+                expected[key] = (patient, code, n, at, previous, days, least[code, n])
+    found = vaccines.vaccine_series_schedule_check(spark, base)
+    assert keyed(found, ["immunization_id"], found.columns[1:]) == expected
+
+
 def test_deidentified_release(spark, base, tmp_path):
     patients, facts = bf.stg_patient(base), defaultdict(list)
     for kind, rows, code, time in (("Immunization", bf.stg_immunization(base), "cvx_code", "occurrence_at"),

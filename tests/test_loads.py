@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+
 import bruteforce as bf
 from paths import data_dir
-from careplane.plans import lines, load, staging
+from careplane.plans import answers, lines, load, publishing, staging, warehouse
 from careplane.plans.warehouse import load_export
 from careplane.sources.sinks import read_published
 
@@ -20,8 +23,8 @@ def test_line_statuses_match(spark, base):
 
 
 def test_raw_loads_keep_last_landed_version(spark, base):
-    loaders = {"Patient": load.raw_patient_load, "Immunization": load.raw_immunization_load,
-               "Observation": load.raw_observation_load, "DiagnosticReport": load.raw_diagnostic_report_load}
+    loaders = {"Patient": warehouse.patient_load, "Immunization": warehouse.immunization_load,
+               "Observation": warehouse.observation_load, "DiagnosticReport": warehouse.diagnostic_report_load}
     for rtype, loader in loaders.items():
         rows = loader(spark, base).collect()
         key = load.KEY_COLUMN[rtype]
@@ -39,7 +42,7 @@ def test_raw_loads_keep_last_landed_version(spark, base):
 
 
 def test_load_counts_add_up(spark, base):
-    got = {r.resource_type: tuple(r)[1:] for r in load.bulk_export_counts(spark, base).collect()}
+    got = {r.resource_type: tuple(r)[1:] for r in warehouse.bulk_export_load(spark, base).collect()}
     assert got == bf.load_counts(base)
     for counts in got.values():
         assert counts[0] == sum(counts[1:])
@@ -83,3 +86,51 @@ def test_stg_observation(spark, base):
 def test_stg_diagnostic_report(spark, base):
     _compare_staging(staging.stg_diagnostic_report(spark, base).collect(), bf.stg_report(base),
                      "diagnostic_report_id", ["patient_reference", "code", "status", "effective_at", "resource"])
+
+
+def test_model_build_counts_every_view(spark, base):
+    rows = {r.view: (r.layer, r.rows) for r in warehouse.model_build(spark, base).collect()}
+    sizes = {"patient": len(bf.stg_patient(base)), "immunization": len(bf.stg_immunization(base)),
+             "observation": len(bf.stg_observation(base)), "diagnostic_report": len(bf.stg_report(base))}
+    expected = {f"{layer}_{name}": (layer, size) for layer in ("raw", "stg") for name, size in sizes.items()}
+    marts = {"immunization_stats": 1, "vital_signs_per_patient": 1, "patient_profile": sizes["patient"],
+             "recent_cholesterol_report_per_patient": len(bf.mart_recent_cholesterol_report(base))}
+    assert rows == expected | {f"mart_{name}": ("mart", size) for name, size in marts.items()}
+
+
+def _answers(frame):
+    found = {question: set() for question in ("q1", "q2", "q3", "q4", "q5")}
+    for r in frame.collect():
+        found[r.question].add((r.item, r.key, r.value))
+    return found
+
+
+def test_warehouse_answers(spark, base):
+    found = _answers(answers.warehouse_answers(spark, base))
+    influenza, top = bf.mart_immunization_stats(base)
+    assert found["q1"] == {(1, "patients_with_influenza_vaccine", str(influenza))}
+    assert found["q2"] == {(rank, name, str(n)) for rank, (name, n) in enumerate(top, 1)}
+    assert found["q3"] == {(1, "avg_vital_signs_per_patient", f"{bf.mart_vital_signs_per_patient(base):.2f}")}
+    assert found["q4"] == {(0, patient, row[0]) for patient, row in bf.mart_recent_cholesterol_report(base).items()}
+    profiles = bf.mart_patient_profile(base)
+    (_, patient, profile), = found["q5"]
+    assert patient == min(profiles) and tuple(json.loads(profile).values())[-2:] == profiles[patient][-2:]
+
+
+def test_direct_answers(spark, base):
+    found = _answers(answers.direct_answers(spark, base))
+    assert found["q1"] == {(1, "patients", str(len(bf.q1_direct(base))))}
+    assert found["q2"] == {(rank, name, str(n)) for rank, name, n in bf.q2_direct(base)}
+    assert found["q3"] == {(1, "avg_vital_signs", f"{bf.q3_direct(base)[0]:.2f}")}
+    assert found["q4"] == {(0, patient, row[1]) for patient, row in bf.q4_direct(base).items()}
+    (_, patient, facts), = found["q5"]
+    assert (patient, *list(json.loads(facts).values())[1:]) == bf.q5_direct(base)
+
+
+def test_patient_subset_holds_the_facts_of_its_patients(spark, base, tmp_path):
+    counts = {r.patient_id: r for r in publishing.patient_subset_extract(spark, base, str(tmp_path), modulus=5).collect()}
+    assert counts and {r.patient_id for r in read_published(spark, f"{tmp_path}/raw_patient").collect()} == set(counts)
+    for rtype in ("Immunization", "Observation", "DiagnosticReport"):
+        expected = Counter(key for key, row in bf.loaded(base, rtype).items() if bf.split_id(bf.reference_of(row["doc"], rtype)) in counts)
+        rows = read_published(spark, f"{tmp_path}/{load.RAW_TABLE[rtype]}").collect()
+        assert Counter(r[load.KEY_COLUMN[rtype]] for r in rows) == expected
