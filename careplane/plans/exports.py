@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from careplane.functions import json as J
 from careplane.functions.times import iso_instant
 from careplane.plans.lines import classify, with_reference
+from careplane.session import job_dir, work_dir
+from careplane.sources.buckets import read_buckets, upsert
 from careplane.sources.landing import RESOURCE_TYPES, all_landed_lines, export_log, landed_lines
+from careplane.sources.sinks import publish, read_all_versions
 
 FACT_TIME_FIELD = {"Immunization": "occurrenceDateTime", "Observation": "effectiveDateTime",
                    "DiagnosticReport": "effectiveDateTime"}
@@ -152,31 +155,67 @@ def late_arrival_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_arrivals(spark, base_dir)
 
 
-def version_history(ok: DataFrame) -> DataFrame:
-    """Versions of every resource: runs of equal text in (exported_at, line_id) order.
+VERSION_SCHEMA = ("key string, resource_type string, id string, version_no int, line_id bigint, valid_from timestamp, "
+                  "valid_to timestamp, version_id string, last_updated timestamp, digest string")
+
+
+def ordered_versions(ok: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Versions of every resource: runs of equal text in (exported_at, line_id) order, in VERSION_SCHEMA.
 
-    Each version keeps its first line, a validity period that ends where the
-    next version starts, and the meta.versionId / meta.lastUpdated it carries.
+    Each version keeps its first line, a validity period that ends where the next version starts, and the
+    meta.versionId / meta.lastUpdated it carries. ``current`` gives versions known so far, which the lines continue.
     """
     # Texts compare by digest, so the windows sort short rows.
-    keyed = ok.select("resource_type", F.col("doc_id").alias("id"), "line_id", "exported_at", F.sha2("text", 256).alias("_digest"),
-                      J.vtext("doc", "$.meta.versionId").alias("version_id"), J.vstr("doc", "$.meta.lastUpdated").alias("_last_updated"))
-    per_id = Window.partitionBy("resource_type", "id").orderBy("exported_at", "line_id")
-    marked = keyed.withColumn("_changed", F.coalesce(F.col("_digest") != F.lag("_digest").over(per_id), F.lit(True)))
-    starts = marked.where("_changed").withColumnRenamed("exported_at", "valid_from").drop("_digest", "_changed")
-    versions = starts.withColumn("version_no", F.row_number().over(
-        Window.partitionBy("resource_type", "id").orderBy("valid_from", "line_id")).cast("int"))
-    versions = versions.withColumn("valid_to", F.lead("valid_from").over(
-        Window.partitionBy("resource_type", "id").orderBy("version_no")))
-    return versions.select(
-        "resource_type", "id", "version_no", "line_id", "valid_from", "valid_to",
-        F.col("valid_to").isNull().alias("is_current"), "version_id",
-        iso_instant("_last_updated", "meta.lastUpdated").alias("last_updated"))
-
-
-def resource_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every resource's versions across exports with validity periods."""
-    return version_history(ok_lines(spark, base_dir))
+    rows = ok.select(
+        F.concat_ws("/", "resource_type", "doc_id").alias("key"), "resource_type", F.col("doc_id").alias("id"), F.lit(None).cast("int").alias("version_no"),
+        "line_id", F.col("exported_at").alias("valid_from"), J.vtext("doc", "$.meta.versionId").alias("version_id"),
+        iso_instant(J.vstr("doc", "$.meta.lastUpdated"), "meta.lastUpdated").alias("last_updated"), F.sha2("text", 256).alias("digest"))
+    if current is not None:
+        place = F.struct("valid_from", "line_id")
+        known = current.select("key", place.alias("reached"))
+        # Lines that a version holds already, after a run that failed half-way, do not count again.
+        rows = rows.join(known, "key", "left").where(F.col("reached").isNull() | (place > F.col("reached"))).drop("reached")
+        rows = rows.unionByName(current.join(rows, "key", "left_semi").drop("valid_to"))
+    in_order = Window.partitionBy("key").orderBy("valid_from", "line_id")
+    begun = rows.withColumn("before", F.lag("digest").over(in_order)).where("before is null or before <> digest").drop("before")
+    number = F.coalesce(F.first("version_no").over(in_order), F.lit(1)) + F.row_number().over(in_order) - 1
+    return begun.withColumn("number", number).withColumn("valid_to", F.lead("valid_from").over(in_order)).drop("version_no").select(
+        "key", "resource_type", "id", F.col("number").cast("int").alias("version_no"), "line_id", "valid_from", "valid_to", "version_id",
+        "last_updated", "digest")
+
+
+def version_history(ok: DataFrame) -> DataFrame:
+    """The versions of all resources in ok lines, with their validity periods."""
+    return _published_versions(ordered_versions(ok))
+
+
+def _published_versions(versions: DataFrame) -> DataFrame:
+    return versions.select("resource_type", "id", "version_no", "line_id", "valid_from", "valid_to",
+                           F.col("valid_to").isNull().alias("is_current"), "version_id", "last_updated")
+
+
+def resource_version_history(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge exports later than the last one applied into the written history; return every version.
+
+    Current versions lie in buckets of their resources. A version that a new export replaces is added to the closed
+    ones, which are never read or written again. Running again without new exports changes nothing.
+    """
+    folder = state_dir or job_dir(spark, "version_history", base_dir)
+    work_dir(spark)
+    last = read_all_versions(spark, f"{folder}/applied", "at timestamp").agg(F.max("at")).first()[0]
+    landed = all_landed_lines(spark, base_dir)
+    landed = landed if last is None else landed.where(F.col("exported_at") > F.lit(last))
+    reached = landed.agg(F.max("exported_at").alias("at")).checkpoint()
+    if reached.first()[0] is not None:
+        ok = classify(landed).where(F.col("status") == J.STATUS_OK)
+        current = None if last is None else read_buckets(spark, f"{folder}/current", VERSION_SCHEMA)
+        versions = ordered_versions(ok, current).checkpoint()
+        publish(versions.where("valid_to is not null"), f"{folder}/closed")
+        upsert(versions.where("valid_to is null"), f"{folder}/current", "key", ["version_no"])
+        publish(reached, f"{folder}/applied")
+    # A run that was repeated after a failure may have written its closed versions twice.
+    closed = read_all_versions(spark, f"{folder}/closed", VERSION_SCHEMA).distinct()
+    return _published_versions(closed.unionByName(read_buckets(spark, f"{folder}/current", VERSION_SCHEMA)))
 
 
 def error_events(landed: DataFrame, log: DataFrame) -> DataFrame:

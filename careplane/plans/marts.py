@@ -189,5 +189,11 @@ def profile_of(profile: DataFrame, patient_id: str | None = None) -> DataFrame:
 
 
 def q5_patient_facts(spark: SparkSession, base_dir: str, patient_id: str | None = None) -> DataFrame:
-    """Question 5, warehouse form: one patient's profile row."""
-    return profile_of(mart_patient_profile(spark, base_dir), patient_id)
+    """Question 5, warehouse form: one patient's profile row; by default that of the smallest patient id.
+
+    The id is looked up first, so only this patient's facts are counted and joined.
+    """
+    if patient_id is None:
+        patient_id = staged(spark, base_dir, "Patient").agg(F.min("patient_id")).first()[0]
+    profile = mart_patient_profile(spark, base_dir)
+    return profile.limit(0) if patient_id is None else profile_of(profile, patient_id)

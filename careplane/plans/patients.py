@@ -169,12 +169,11 @@ def naming_a_patient(facts: DataFrame) -> DataFrame:
 def record_index(stg_patient: DataFrame, facts: DataFrame) -> DataFrame:
     """Per known patient, sorted id arrays of their immunizations, observations and reports.
 
-    The arrays are the output, so a heavy patient's arrays are built whole; the
-    per-type lists are collected after the facts are narrowed to known patients.
+    The arrays are the output, so a heavy patient's arrays are built whole. They are collected before
+    the join, in part before the shuffle, so no task receives such a patient's facts one by one.
     """
     known = stg_patient.select("patient_id")
-    mine = naming_a_patient(facts).join(known, "patient_id", "left_semi")
-    arrays = mine.groupBy("patient_id").agg(*[
+    arrays = naming_a_patient(facts).groupBy("patient_id").agg(*[
         F.sort_array(F.collect_list(F.when(F.col("resource_type") == rtype, F.col("id")))).alias(name)
         for rtype, name in zip(FACT_TYPES, ("immunization_ids", "observation_ids", "report_ids"))])
     joined = known.join(arrays, "patient_id", "left")

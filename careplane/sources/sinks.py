@@ -99,3 +99,8 @@ def write_ndjson(df: DataFrame, folder: str, line_column: str = "line",
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.text(folder)
+
+
+def read_ndjson(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that :func:`write_ndjson` wrote, with the column it partitioned by."""
+    return spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
