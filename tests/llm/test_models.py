@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from careplane.llm import context_mixing, quality, toxicity
@@ -54,6 +55,20 @@ def test_classifiers_take_odd_rows(spark, odd_docs, no_docs, model):
     assert all(0 <= r.s <= 1 for r in odd_docs.select(model(no_docs, labels.limit(0)).alias("s")).collect())
 
 
+def test_quality_is_fitted_to_all_pairs(spark):
+    draw = np.random.default_rng(1)
+    good = np.arange(90) % 3 > 0
+    x = draw.normal(size=(90, len(quality.features("")))) + good[:, None] * 0.3
+    texts = spark.createDataFrame([(int(g), row.tolist()) for g, row in zip(good, x, strict=True)], "label int, features array<double>")
+    centre, scale, weights, cut = quality.fit(texts)
+    scaled = (x - x.mean(0)) / x.std(0)
+    pairs = (scaled[good][:, None] - scaled[~good][None]).reshape(-1, x.shape[1])
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ weights))) / len(pairs) - quality.PENALTY * weights
+    assert np.abs(weights).max() > 0.1 and np.abs(slope).max() < 1e-3
+    strengths = np.sort(np.clip((x - centre) / scale, -5, 5) @ weights)
+    assert strengths[29] <= cut <= strengths[30]
+
+
 def plain_scores(docs):
     tokens = [(d, [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None]) for d, t in docs]
     counts = Counter(x for d, words in tokens if zlib.crc32(str(d).encode()) % 7 != 2 or d is None for x in words)
