@@ -8,14 +8,16 @@ text are a power mean of its passages' odds, so chance n-grams do not add up ove
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careplane.llm.labelled import ROWS_PER_CLASS, labelled_sample, scored, sigmoid
+from careplane.llm.labelled import labelled, scored, sigmoid
 from careplane.llm.texts import fold, per_text, read_corpus_table, stored
 
 LENGTHS = (3, 4, 5, 6)
@@ -27,9 +29,7 @@ PASSAGE = 4000
 FULL = 4.0
 #: Training passages that must contain an n-gram, and the least size of its log-count ratio.
 LEAST_PASSAGES, LEAST_RATIO = 5, 2.0
-PENALTY, STEPS = 1.0, 3000
-#: Passages from which the weights are learned; those of longer training texts are drawn by a hash.
-MOST_PASSAGES = 40_000
+PENALTY, STEPS = 1.0, 200
 #: Documents whose label is kept for testing: this fold of so many.
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
@@ -46,16 +46,15 @@ def ngrams(text: str) -> list[np.ndarray]:
     return found
 
 
-def passages(text: str) -> tuple[list[bytes], list[float]]:
-    """Feature set (int32) and length value of each passage of a text, without overlap."""
+def passages(text: str) -> list[tuple[np.ndarray, float]]:
+    """Features, with repeats, and length value of each passage of a text, without overlap."""
     found = ngrams(text)
     size = max(map(len, found))
-    starts = range(0, max(1, size), PASSAGE)
-    return ([np.unique(np.concatenate([f[start:start + PASSAGE] for f in found])).astype(np.int32).tobytes() for start in starts],
-            [FULL * min(1, (size - start) / PASSAGE) for start in starts])
+    return [(np.concatenate([f[start:start + PASSAGE] for f in found]), FULL * min(1, (size - start) / PASSAGE))
+            for start in range(0, max(1, size), PASSAGE)]
 
 
-def telling_features(sample: DataFrame) -> dict[int, float]:
+def telling_features(texts: DataFrame) -> dict[int, float]:
     """The log-count ratio of every feature that tells the classes apart, from columns `label` and `text`.
 
     Each task counts the training passages that contain a feature, for both classes.
@@ -64,13 +63,13 @@ def telling_features(sample: DataFrame) -> dict[int, float]:
         counts = np.zeros((2, FEATURES + 1), np.int64)  # The last place counts the passages themselves.
         for batch in batches:
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for features in passages(text or "")[0]:
-                    counts[label, np.frombuffer(features, np.int32)] += 1
+                for features, _ in passages(text or ""):
+                    counts[label, features] += 1  # once, however often a feature is repeated
                     counts[label, FEATURES] += 1
         found = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *counts[:, found])], ["feature", "clean", "toxic"])
 
-    counted = (sample.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(run, "feature long, clean long, toxic long")
+    counted = (texts.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(run, "feature long, clean long, toxic long")
                .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     total = F.broadcast(counted.filter(F.col("feature") == FEATURES).select(F.col("clean").alias("all_clean"), F.col("toxic").alias("all_toxic")))
     ratio = F.log((F.col("toxic") + 1) / (F.col("all_toxic") + 2)) - F.log((F.col("clean") + 1) / (F.col("all_clean") + 2))
@@ -79,57 +78,55 @@ def telling_features(sample: DataFrame) -> dict[int, float]:
     return {r.feature: r.ratio for r in rows.orderBy("feature").collect()}
 
 
-def fit(texts: list[np.ndarray], ratio: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, share: float) -> tuple[np.ndarray, float, float]:
+def fit(passages: DataFrame, ratio: np.ndarray, share: float) -> tuple[np.ndarray, float, float]:
     """Weight of every telling feature, weight of the length and the bias.
 
-    Each training passage is given by the places of its features in `ratio`.
+    `passages` has the columns `label`, `length` and `features`, the places of its features in `ratio` as
+    32-bit integers. `share` is that of toxic documents.
     """
-    if not 0 < toxic.sum() < len(toxic):
+    counts = {r.label: r["count"] for r in passages.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return np.zeros(len(ratio)), 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3)))
-    row, column = np.repeat(np.arange(len(texts)), [len(x) for x in texts]), np.concatenate(texts)
-    value = ratio[column]
-    # Accelerated gradient descent; the step follows from a bound on the largest curvature.
-    size = len(texts)
-    bound = 0.25 * np.bincount(row, value ** 2, size).max(initial=0) + PENALTY / size + 0.25 * (1 + FULL ** 2)
-    w = ahead = np.zeros(len(ratio))
-    b = b_ahead = c = c_ahead = 0.0
-    for step in range(STEPS):
-        error = sigmoid(np.bincount(row, ahead[column] * value, size) + c_ahead * lengths + b_ahead) - toxic
-        w_new = ahead - (np.bincount(column, error[row] * value, len(ratio)) / size + PENALTY / size * ahead) / bound
-        b_new, c_new = b_ahead - error.mean() / bound, c_ahead - (error * lengths).mean() / bound
-        speed = step / (step + 3)
-        ahead, b_ahead, c_ahead = w_new + speed * (w_new - w), b_new + speed * (b_new - b), c_new + speed * (c_new - c)
-        w, b, c = w_new, b_new, c_new
-    # The sample has the classes in other shares than the labelled documents.
-    odds = share / (1 - share) * (len(toxic) - toxic.sum()) / toxic.sum()
-    return w * ratio, float(c), float(b + np.log(odds))
-
-
-def toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = ROWS_PER_CLASS) -> Column:
+
+    @F.udf(VectorUDT())
+    def vector(features: bytes, length: float) -> SparseVector:
+        places = np.frombuffer(features, np.int32)
+        return SparseVector(len(ratio) + 1, np.append(places, len(ratio)), np.append(ratio[places], length))
+
+    regression = LogisticRegression(regParam=PENALTY / sum(counts.values()), maxIter=STEPS, standardization=False)
+    model = regression.fit(passages.select(F.col("label").cast("double").alias("label"), vector("features", "length").alias("features")))
+    fitted = model.coefficients.toArray()
+    # Toxic documents have another share of the passages than of the documents.
+    odds = share / (1 - share) * counts[0] / counts[1]
+    return fitted[:-1] * ratio, float(fitted[-1]), float(model.intercept + np.log(odds))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> Column:
     """Toxicity of the column `text`, from 0 to 1, learned from labelled documents.
 
-    Learns from at most `rows` documents of either class, none of fold HELD_OUT, and from MOST_PASSAGES of their
-    passages. A missing or empty text is scored like one without any telling n-gram. Repeated rows get the same
-    score. Without labels of both classes every text gets the share of toxic documents.
+    Learns from all passages of all labelled documents that are not of fold HELD_OUT. A missing or empty text is
+    scored like one without any telling n-gram. Repeated rows get the same score. Without labels of both classes
+    every text gets the share of toxic documents.
     """
-    sample, share = labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, rows)
-    sample = stored(sample, "labelled")
-    ratios = telling_features(sample)
+    outside = docs.filter(fold(F.col("doc_id"), FOLDS) != HELD_OUT).select("doc_id", "text")
+    known = stored(labelled(outside, labels, "toxic", FOLDS, HELD_OUT), "labelled")
+    share = known.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    ratios = telling_features(known)
     used, ratio = np.array(list(ratios), np.int64), np.array(list(ratios.values()))
 
-    def telling(texts: list[str]) -> list:
-        found = []
-        for text in texts:
-            features, lengths = passages(text)
-            held = [np.searchsorted(used, np.intersect1d(used, np.frombuffer(f, np.int32))).astype(np.int32).tobytes() for f in features]
-            found.append([{"features": f, "length": length} for f, length in zip(held, lengths, strict=True)])
-        return [found]
-
-    # Only telling n-grams reach the driver, a few for each passage.
-    found = (per_text(sample, {"label": F.col("label")}, lambda: telling, "passages array<struct<features:binary,length:double>>")
-             .select("label", F.inline("passages")).orderBy(F.xxhash64("features", "length"), "features", "length").limit(MOST_PASSAGES).collect())
-    fitted, by_length, bias = fit([np.frombuffer(r.features, np.int32) for r in found], ratio, np.array([r.length for r in found]),
-                                  np.array([r.label for r in found]), share)
+    def telling() -> Callable[[list[str]], list]:
+        place = np.full(FEATURES, -1, np.int32)
+        place[used] = np.arange(len(used))
+
+        def run(texts: list[str]) -> list:
+            return [[[{"features": np.unique(held[held >= 0]).tobytes(), "length": length}
+                      for held, length in ((place[features], length) for features, length in passages(text))] for text in texts]]
+
+        return run
+
+    held = (per_text(known, {"label": F.col("label")}, telling, "passages array<struct<features:binary,length:double>>")
+            .select("label", F.inline("passages")))
+    fitted, by_length, bias = fit(stored(held, "passages"), ratio, share)
     weights = np.zeros(FEATURES, np.float32)
     weights[used] = fitted
     model = docs.sparkSession.sparkContext.broadcast(weights)

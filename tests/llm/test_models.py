@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from careplane.llm import context_mixing, quality, toxicity
+from careplane.llm.labelled import labelled
 from careplane.llm.texts import read_corpus_table
 
 
@@ -55,6 +56,13 @@ def test_classifiers_take_odd_rows(spark, odd_docs, no_docs, model):
     assert all(0 <= r.s <= 1 for r in odd_docs.select(model(no_docs, labels.limit(0)).alias("s")).collect())
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    learned = {r.text: r.label for r in labelled(docs, labels, "quality", 5, 0).collect()}
+    assert learned == {f"text {i}": i % 2 for i in range(9000) if zlib.crc32(str(i).encode()) % 5}
+
+
 def test_quality_is_fitted_to_all_pairs(spark):
     draw = np.random.default_rng(1)
     good = np.arange(90) % 3 > 0
