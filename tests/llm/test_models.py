@@ -109,6 +109,13 @@ def test_seen_words_are_likelier(spark):
     assert mixer.log10([b"ab"])[0] > mixer.log10([b"ac"])[0] > mixer.log10([b"zz"])[0]
 
 
+def test_the_mixer_learns_from_every_word(spark):
+    words = spark.range(110_000).selectExpr("cast(cast(id as string) as binary) as word", "id % 7 + 1 as count")
+    start = context_mixing.Mixer(np.zeros(len(context_mixing.CONTEXTS) * 2 * context_mixing.SLOTS, np.float32)).refined.sum()
+    bits = sum(8 * (len(str(i)) + 1) * (i % 7 + 1) for i in range(110_000))
+    assert context_mixing.train(words).refined.sum() - start == pytest.approx(bits, abs=1)
+
+
 def test_word_order_counts(spark):
     training = spark.createDataFrame([(i, "the cat sat on the mat and the dog lay by the door") for i in range(50)], "doc_id long, text string")
     docs = spark.createDataFrame([(1, "the cat sat on the mat"), (2, "mat the on sat cat the")], "doc_id long, text string")
