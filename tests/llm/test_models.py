@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from careplane.llm import context_mixing, quality, toxicity
 from careplane.llm.labelled import labelled
 from careplane.llm.texts import read_corpus_table
+from careplane.session import work_dir
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +123,17 @@ def test_word_order_counts(spark):
     docs = spark.createDataFrame([(1, "the cat sat on the mat"), (2, "mat the on sat cat the")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in context_mixing.language_scores(docs, training).collect()}
     assert scores[1] > scores[2] + 3
+
+
+def test_scores_keep_no_copy_of_the_texts(spark):
+    # Texts of made-up words in random order, which hardly compress.
+    draw = np.random.default_rng(3)
+    rows = [(i, " ".join(f"{n:x}" for n in draw.integers(4096, 8192, 4000))) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def written():
+        return sum(file.stat().st_size for file in Path(work_dir(spark).removeprefix("file:")).rglob("*") if file.is_file())
+
+    before = written()
+    assert context_mixing.language_scores(docs, docs).count() == len(rows)
+    assert written() - before < sum(len(text) for _, text in rows) / 4
