@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careplane.operators.latest import latest_per_key
 from careplane.plans.lines import classify
 from careplane.plans.load import KEY_COLUMN, RAW_TABLE, kept_lines, quarantine, raw_table
 from careplane.session import job_dir, work_dir
@@ -45,7 +44,7 @@ def merge_lines(lines: DataFrame, resource_type: str, state_dir: str) -> None:
     classified = classify(lines)
     kept = kept_lines(classified, resource_type).withColumnsRenamed({"doc_id": "id", "text": "resource"})
     # The new documents are written once: the merge reads them to find their buckets and again to fill them.
-    new = latest_per_key(raw_table(kept, resource_type, keep=("line_id", "exported_at")), [key], ORDER).checkpoint()
+    new = raw_table(kept, resource_type, keep=("line_id", "exported_at")).checkpoint()
     upsert(new, f"{state_dir}/{RAW_TABLE[resource_type]}", key, ORDER)
     invalid = quarantine(classified).checkpoint()
     if not invalid.isEmpty():
@@ -81,7 +80,8 @@ def apply_exports(spark: SparkSession, base_dir: str, state_dir: str, export_ids
         lines = landed_lines(spark, base_dir, rtype)
         if export_ids is not None:
             lines = lines.where(F.col("export_id").isin(list(export_ids)))
-        new = (lines.join(last, ["resource_type", "export_id"], "left")
+        # One row per export is small enough for every task, so no export's lines have to meet in one.
+        new = (lines.join(F.broadcast(last), ["resource_type", "export_id"], "left")
                .where("last_line_id is null or line_id > last_line_id").drop("last_line_id"))
         reached = new.groupBy("resource_type", "export_id").agg(F.max("line_id").alias("last_line_id")).collect()
         if reached:  # one row per export

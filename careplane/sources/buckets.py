@@ -15,6 +15,8 @@ from careplane.operators.latest import latest_per_key
 from careplane.sources.sinks import current_version, new_version, publish, read_published
 
 MANIFEST = "manifest"
+#: Rows that a bucket of a new table gets on average at most.
+BUCKET_ROWS = 100_000
 
 
 def _manifest(spark: SparkSession, table_dir: str) -> dict[int, str]:
@@ -31,42 +33,48 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def touched_buckets(rows: DataFrame, table_dir: str, key: str) -> set[int]:
-    """Buckets of the table in which the keys of ``rows`` belong.
+def _bucket_count(rows: DataFrame, table_dir: str) -> int:
+    """Buckets of the table, or those that it gets if ``rows`` are its first.
 
-    A new table gets as many buckets as the session has shuffle partitions. An update of n rows rewrites n buckets
-    at most, so a table that will grow large should be made with many.
+    A new table gets as many buckets as the session has shuffle partitions, and more if it starts with many rows: one
+    task fills a bucket. An update of n rows rewrites n buckets at most, so a table that will grow large should be
+    made with many.
     """
-    spark = rows.sparkSession
-    buckets = len(_manifest(spark, table_dir)) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return len(_manifest(rows.sparkSession, table_dir)) or max(partitions, -(-rows.count() // BUCKET_ROWS))
+
+
+def _touched(rows: DataFrame, key: str, buckets: int) -> set[int]:
     return {r[0] for r in rows.select(bucket_of(key, buckets)).distinct().collect()}
 
 
+def touched_buckets(rows: DataFrame, table_dir: str, key: str) -> set[int]:
+    """Buckets of the table in which the keys of ``rows`` belong."""
+    return _touched(rows, key, _bucket_count(rows, table_dir))
+
+
 def read_buckets(spark: SparkSession, table_dir: str, schema: StructType | str, only: set[int] | None = None) -> DataFrame:
     """All rows of the table, or those of some buckets. A table that was never written is empty."""
     folders = [folder for bucket, folder in bucket_folders(spark, table_dir).items() if only is None or bucket in only]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def replace_buckets(rows: DataFrame, table_dir: str, key: str, touched: set[int]) -> None:
-    """Make ``rows`` the whole contents of the buckets ``touched``; the others keep their files."""
-    spark, target = rows.sparkSession, f"{table_dir.rstrip('/')}/{new_version()}"
-    folders = _manifest(spark, table_dir) or dict.fromkeys(range(int(spark.conf.get("spark.sql.shuffle.partitions"))), "")
-    rows.withColumn("bucket", bucket_of(key, len(folders))).repartition("bucket").write.partitionBy("bucket").parquet(target)
-    # The schema is given because an update that empties its buckets writes no files.
-    written = {r.bucket for r in spark.read.schema("bucket int").parquet(target).select("bucket").distinct().collect()}
-    folders |= {b: f"{target}/bucket={b}" if b in written else "" for b in touched}
-    publish(spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1),
-            f"{table_dir.rstrip('/')}/{MANIFEST}")
-
-
 def upsert(rows: DataFrame, table_dir: str, key: str, order: list[str]) -> None:
     """Add rows by ``key``; of rows with the same key, the one with the greatest ``order`` stays.
 
     The outcome is the same whatever the order or grouping of updates, and repeating one changes nothing.
-    ``rows`` is read twice, so it should be a table or cheap to compute.
+    ``rows`` is read several times, so it should be a table or cheap to compute.
     """
-    touched = touched_buckets(rows, table_dir, key)
-    if touched:
-        before = read_buckets(rows.sparkSession, table_dir, rows.schema, touched)
-        replace_buckets(latest_per_key(before.unionByName(rows), [key], order), table_dir, key, touched)
+    spark, target = rows.sparkSession, f"{table_dir.rstrip('/')}/{new_version()}"
+    buckets = _bucket_count(rows, table_dir)
+    touched = _touched(rows, key, buckets)
+    if not touched:
+        return
+    # Whole rows move once, to the task of their bucket. There one sort serves both the choice of the latest and the write.
+    placed = (read_buckets(spark, table_dir, rows.schema, touched).unionByName(rows)
+              .withColumn("bucket", bucket_of(key, buckets)).repartition(len(touched), "bucket"))
+    latest_per_key(placed, ["bucket", key], order).write.partitionBy("bucket").parquet(target)
+    folders = _manifest(spark, table_dir) or dict.fromkeys(range(buckets), "")
+    folders |= {b: f"{target}/bucket={b}" for b in touched}
+    publish(spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1),
+            f"{table_dir.rstrip('/')}/{MANIFEST}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from careplane.plans import load, marts, merge, staging, warehouse
 from careplane.plans.merge import apply_exports
 from careplane.sources import buckets
-from careplane.sources.landing import RESOURCE_TYPES
+from careplane.sources.landing import LANDING_SCHEMA, LANDING_TABLES, RESOURCE_TYPES
 from careplane.streaming import aggregates, ingest
 from paths import data_dir
 
@@ -143,3 +144,26 @@ def test_an_update_rewrites_only_its_buckets(spark, tmp_path):
     changed = {b for b, folder in buckets.bucket_folders(spark, table).items() if folder != before[b]}
     assert 1 <= len(changed) <= 2 < len(before)
     assert put(("r5", 2, "new")) == after_one
+
+
+def test_lines_of_one_export_stay_in_many_tasks(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2024, 1, 1)
+    lines = [(i, "only", "made-up.ndjson", i, at, f'{{"id": "r{i}"}}') for i in range(40)]
+    fields = ("line_id", "export_id", "file_name", "line_no", "exported_at", "line")
+    for table in LANDING_TABLES.values():
+        rows = spark.createDataFrame([dict(zip(fields, line, strict=True)) for line in lines], LANDING_SCHEMA)
+        rows.repartition(4).write.parquet(str(tmp_path / "landing" / f"{table}.parquet"))
+    tasks = []
+    monkeypatch.setattr(merge, "merge_lines", lambda new, *_: tasks.append(new.select(F.spark_partition_id()).distinct().count()))
+    apply_exports(spark, str(tmp_path / "landing"), str(tmp_path / "state"))
+    assert len(tasks) == len(RESOURCE_TYPES)
+    assert min(tasks) > 1
+
+
+def test_a_table_that_starts_with_many_rows_gets_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 10)
+    table, schema = str(tmp_path / "table"), "id string, at int"
+    rows = [(f"r{i}", at) for i in range(100) for at in (1, 2)]
+    buckets.upsert(spark.createDataFrame(rows, schema), table, "id", ["at"])
+    assert len(buckets.bucket_folders(spark, table)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, buckets.read_buckets(spark, table, schema).collect())) == sorted((f"r{i}", 2) for i in range(100))
