@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 400_000
 #: New words that the library encodes as one text.
 WORDS_AT_ONCE = 10_000
+#: Characters of text whose words are cut and looked up at once; one longer text goes alone.
+CHARS_AT_ONCE = 1_000_000
 #: A space that can share a piece with the white space after it, or that ends the text.
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD = re.compile(r" ?[^ ]+")
@@ -122,16 +125,25 @@ class WordEncoder:
         return (np.insert(ids, at, [self._specials[words[row]] for row in special]).astype(np.int32),
                 sizes + np.bincount(special, minlength=len(words)))
 
+    def _parts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What `_look_up` gives for one part of the texts after another, so few words are in memory as cut."""
+        ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // CHARS_AT_ONCE)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+            yield self._look_up(texts[start:stop])
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
-        slots, words = self._look_up(texts)
-        sizes = self._sizes[slots]
-        return self._ids[ragged(self._starts[slots], sizes)], sums(sizes, words)
+        ids, lengths = [], []
+        for slots, words in self._parts(texts):
+            sizes = self._sizes[slots]
+            ids.append(self._ids[ragged(self._starts[slots], sizes)])
+            lengths.append(sums(sizes, words))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def lengths(self, texts: list[str]) -> np.ndarray:
         """The number of ids of each text."""
-        slots, words = self._look_up(texts)
-        return sums(self._sizes[slots], words)
+        return np.concatenate([sums(self._sizes[slots], words) for slots, words in self._parts(texts)])
 
 
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -14,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careplane.llm.subwords import library_encoder, shipped
-from careplane.llm.texts import BATCH_CHARS, read_corpus_table
+from careplane.llm.subwords import CHARS_AT_ONCE, library_encoder, shipped
+from careplane.llm.texts import read_corpus_table
 from careplane.session import work_dir
 
 #: Ids after which a file is closed; its last document is always whole.
@@ -41,6 +42,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         zeros, ones, planes = [], [], []
+        ids = ids.astype(np.min_scalar_type(int(ids.max(initial=1))))  # every plane copies them
         for level in reversed(range(int(ids.max(initial=1)).bit_length())):
             bits = (ids >> level & 1).astype(bool)
             packed = np.packbits(bits, bitorder="little")
@@ -138,14 +140,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
             return pa.RecordBatch.from_pylist([_file_row(first + written, *held)], schema=arrow)
 
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
+            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
+            lengths = pc.utf8_length(texts).fill_null(0).to_pylist()
             start = 0
-            while start < len(texts):
-                stop, chars = start + 1, len(texts[start])
-                while stop < len(texts) and chars + len(texts[stop]) <= min(BATCH_CHARS, file_tokens):
-                    chars += len(texts[stop])
+            while start < len(lengths):
+                stop, chars = start + 1, lengths[start]
+                while stop < len(lengths) and chars + lengths[stop] <= min(CHARS_AT_ONCE, file_tokens):
+                    chars += lengths[stop]
                     stop += 1
-                ids, sizes = encoder.encode(texts[start:stop])
+                ids, sizes = encoder.encode([text or "" for text in texts[start:stop].to_pylist()])
                 held[0].extend(doc_ids[start:stop])
                 held[1].append(sizes + 1)
                 held[2].append(np.insert(ids, np.cumsum(sizes), end).astype(np.uint32))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from careplane.llm import byte_pairs, token_counts, token_files
+from careplane.llm import byte_pairs, subwords, token_counts, token_files
 from careplane.llm.texts import read_corpus_table
 
 
@@ -91,3 +91,17 @@ def test_wavelet_matrix_answers():
 def test_empty_tables(no_docs):
     assert byte_pairs.decode(byte_pairs.encode(no_docs)).count() == 0
     assert token_counts.length_histogram(token_counts.encoded_lengths(no_docs)).count() == 0
+
+
+def test_few_words_are_cut_at_once(library, monkeypatch):
+    monkeypatch.setattr(subwords, "CHARS_AT_ONCE", 100)
+    encoder = subwords.library_encoder(subwords.tokenizer_json())
+    look_up, sizes = encoder._look_up, []
+    monkeypatch.setattr(encoder, "_look_up", lambda texts: sizes.append(sum(map(len, texts[1:]))) or look_up(texts))
+    texts = [f"Made-up text {i} of the  test " * (i % 4) for i in range(50)]
+    ids, lengths = encoder.encode(texts)
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids.tolist() == [token for row in expected for token in row]
+    assert lengths.tolist() == encoder.lengths(texts).tolist() == list(map(len, expected))
+    assert len(sizes) > 2
+    assert max(sizes) <= 100
