@@ -12,7 +12,7 @@ import pytest
 
 from careplane.llm import context_mixing, quality, toxicity
 from careplane.llm.labelled import labelled
-from careplane.llm.texts import read_corpus_table
+from careplane.llm.texts import read_corpus_table, stored
 from careplane.session import work_dir
 
 
@@ -137,3 +137,25 @@ def test_scores_keep_no_copy_of_the_texts(spark):
     before = written()
     assert context_mixing.language_scores(docs, docs).count() == len(rows)
     assert written() - before < sum(len(text) for _, text in rows) / 4
+
+
+def test_finished_steps_leave_nothing_shuffled(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    words = spark.createDataFrame([(f"made up {i} words",) for i in range(500)], "text string")
+    before = disk.getAllFiles().size()
+    counts = stored(context_mixing.token_counts(words), "counts")
+    context_mixing.train(counts)
+    assert disk.getAllFiles().size() <= before + 2  # broadcast values may take a file
+    assert counts.count() == 504
+
+
+def test_packed_numbers_and_keys_come_back():
+    draw = np.random.default_rng(4)
+    for size in (0, 1, 2, 1001):
+        numbers = draw.integers(0, 7, size) ** 11
+        assert np.array_equal(context_mixing._unpacked(context_mixing._packed(numbers)), numbers)
+        keys = draw.integers(0, 1 << 28, size)
+        assert np.array_equal(context_mixing._unpacked_lower(context_mixing._packed_lower(keys), size), keys)
+    near = (np.uint64(5) << np.uint64(45)) + draw.integers(0, 9, 300_000).astype(np.uint64)
+    for found, expected in zip(context_mixing._numbered(near), np.unique(near, return_inverse=True), strict=True):
+        assert np.array_equal(found, expected)
